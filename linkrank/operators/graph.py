@@ -45,16 +45,22 @@ def graph_vertices(g: Graph) -> DataFrame:
 
 def out_degrees(g: Graph) -> DataFrame:
     """``(id, out_degree)`` for vertices with at least one out-edge."""
+    if "out_degree" in g.vertices.columns:
+        return g.vertices.where(F.col("out_degree") > 0).select("id", "out_degree")
     return g.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
 
 
 def in_degrees(g: Graph) -> DataFrame:
     """``(id, in_degree)`` for vertices with at least one in-edge."""
+    if "in_degree" in g.vertices.columns:
+        return g.vertices.where(F.col("in_degree") > 0).select("id", "in_degree")
     return g.edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
 
 
 def degrees(g: Graph) -> DataFrame:
     """``(id, in_degree, out_degree)`` for every vertex; 0 when it has no such edge."""
+    if {"in_degree", "out_degree"} <= set(g.vertices.columns):
+        return g.vertices.select("id", "in_degree", "out_degree")
     return (
         g.vertices.select("id")
         .join(in_degrees(g), "id", "left")
@@ -69,6 +75,11 @@ def degrees(g: Graph) -> DataFrame:
 
 def graph_summary(g: Graph) -> DataFrame:
     """One row: ``vertices`` and ``edges`` (every edge occurrence), from a single aggregate."""
+    if "out_degree" in g.vertices.columns:
+        return g.vertices.agg(
+            F.count(F.lit(1)).alias("vertices"),
+            F.coalesce(F.sum("out_degree"), F.lit(0)).cast("bigint").alias("edges"),
+        )
     counts = g.vertices.select(F.lit(1).alias("v"), F.lit(0).alias("e")).unionByName(
         g.edges.select(F.lit(0).alias("v"), F.lit(1).alias("e"))
     )
@@ -80,6 +91,8 @@ def graph_summary(g: Graph) -> DataFrame:
 
 def dangling_vertices(g: Graph) -> DataFrame:
     """Vertices with no out-edge, including pages seen only as targets or only on lone lines."""
+    if "out_degree" in g.vertices.columns:
+        return g.vertices.where(F.col("out_degree") == 0).select("id")
     sources = g.edges.select(F.col("src").alias("id")).distinct()
     return g.vertices.select("id").join(sources, "id", "left_anti")
 
@@ -143,14 +156,22 @@ def initial_ranks(g: Graph) -> DataFrame:
     return g.vertices.select("id", F.lit(uniform).alias("uniform"), F.lit(boosted).alias("boosted"))
 
 
+def with_out_degree(g: Graph) -> DataFrame:
+    """``(id, out_degree)`` for every vertex, 0 for dangling ones."""
+    if "out_degree" in g.vertices.columns:
+        return g.vertices.select("id", "out_degree")
+    return g.vertices.select("id").join(out_degrees(g), "id", "left").select(
+        "id", F.coalesce("out_degree", F.lit(0)).alias("out_degree")
+    )
+
+
 def vertex_stats(g: Graph) -> dict:
     """Driver-side scalars ``vertices`` (N), ``dangling`` (Z) and ``edges`` from one aggregate."""
     row = (
-        g.vertices.select("id")
-        .join(out_degrees(g), "id", "left")
+        with_out_degree(g)
         .agg(
             F.count(F.lit(1)).alias("vertices"),
-            F.count_if(F.col("out_degree").isNull()).alias("dangling"),
+            F.count_if(F.col("out_degree") == 0).alias("dangling"),
             F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
         )
         .collect()[0]

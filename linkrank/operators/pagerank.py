@@ -34,11 +34,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import storage
-from linkrank.operators.graph import Graph, out_degrees
+from linkrank.operators.graph import Graph, with_out_degree
 from linkrank.session import fresh_dir
 
 log = logging.getLogger("linkrank")
 
+STATE_SCHEMA = "id string, out_degree bigint, rank double"
+
 REDISTRIBUTE = "redistribute"
 DROP = "drop"
 
@@ -102,11 +104,8 @@ class _Links:
 def _degree_table(g: Graph, path: str) -> tuple[DataFrame, dict]:
     spark = g.vertices.sparkSession
     if not storage.is_committed(spark, path):
-        deg = g.vertices.select("id").join(out_degrees(g), "id", "left").select(
-            "id", F.coalesce("out_degree", F.lit(0)).alias("out_degree")
-        )
-        deg.write.mode("overwrite").parquet(path)
-    deg = spark.read.parquet(path)
+        with_out_degree(g).write.mode("overwrite").parquet(path)
+    deg = spark.read.schema("id string, out_degree bigint").parquet(path)
     row = deg.agg(
         F.count(F.lit(1)).alias("vertices"),
         F.count_if(F.col("out_degree") == 0).alias("dangling"),
@@ -244,7 +243,7 @@ def run_pagerank(
 
     done = _latest_round(spark, workdir, iterations) if resume else None
     if done is not None and done > 0:
-        state = spark.read.parquet(_round_path(workdir, done))
+        state = spark.read.schema(STATE_SCHEMA).parquet(_round_path(workdir, done))
         mass = _mass(state)
         k0 = done
     else:
@@ -265,7 +264,7 @@ def run_pagerank(
             last = _write_round(_step(links, state, n, damping, mass, dangling), path, k)
             if not keep_snapshots and k - 1 > k0:
                 storage.remove(spark, _round_path(workdir, k - 1))
-            state = spark.read.parquet(path)
+            state = spark.read.schema(STATE_SCHEMA).parquet(path)
             mass = float(last["mass"])
             trace.append((k, float(last["l1"])))
             log.info("pagerank round %d: l1=%.3e total=%.12f rows=%d", k, last["l1"], last["total"], last["rows"])

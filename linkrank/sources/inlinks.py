@@ -4,6 +4,11 @@ Each line reads ``target src1 src2 ...``: the first token is a page and every la
 page linking to it. Tokens are split on runs of Unicode whitespace; a line without tokens is
 skipped, and a lone token declares a vertex without edges. Repeated sources and self-loops
 are kept as separate edges, and names are compared exactly.
+
+Each line is tokenised once. The vertex table comes from a single aggregate over token
+occurrences that yields, per page, its first occurrence and both degrees: the out-degree of
+a page is the number of its occurrences after the first token of a line, and the in-degree
+of a target is the number of sources listed after it.
 """
 
 from __future__ import annotations
@@ -17,29 +22,45 @@ from linkrank.operators.keyed import side_by_side
 
 
 def line_tokens(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
-    """``(line_no, t)``: the token array of every line that has at least one token."""
-    return lines.select(F.col(order).alias("line_no"), tokens(line).alias("t")).where(F.size("t") > 0)
+    """``(line_no, t)``: the token array of every line (empty for a blank line)."""
+    return lines.select(F.col(order).alias("line_no"), tokens(line).alias("t"))
 
 
 def occurrences(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
-    """``(line_no, pos, id)``: every token occurrence with its 0-based position in the line."""
-    return line_tokens(lines, line, order).select("line_no", F.posexplode("t").alias("pos", "id"))
+    """``(line_no, pos, id, listed)``: every token occurrence, 0-based ``pos`` in its line.
+
+    ``listed`` is the number of sources after the first token, set on the first token only.
+    """
+    t = line_tokens(lines, line, order)
+    return t.select(
+        "line_no", F.size("t").alias("n"), F.posexplode("t").alias("pos", "id")
+    ).select("line_no", "pos", "id", F.when(F.col("pos") == 0, F.col("n") - 1).alias("listed"))
 
 
 def inlink_edges(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
     """``(src, dst, line_no, pos)``: one row per source token, ``pos`` being its position."""
-    t = line_tokens(lines, line, order).where(F.size("t") > 1)
-    return t.select(
-        "line_no",
-        F.get("t", 0).alias("dst"),
-        F.posexplode(F.slice("t", 2, F.size("t") - 1)).alias("i", "src"),
-    ).select("src", "dst", "line_no", (F.col("i") + 1).alias("pos"))
+    t = line_tokens(lines, line, order)
+    rest = F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0)))
+    return t.select("line_no", F.get("t", 0).alias("dst"), F.posexplode(rest).alias("i", "src")).select(
+        "src", "dst", "line_no", (F.col("i") + 1).alias("pos")
+    )
 
 
 def inlink_vertices(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
-    """``(id, first_line, first_pos)``: every distinct token with its first occurrence."""
-    first = occurrences(lines, line, order).groupBy("id").agg(F.min(F.struct("line_no", "pos")).alias("f"))
-    return first.select("id", F.col("f.line_no").alias("first_line"), F.col("f.pos").alias("first_pos"))
+    """``(id, first_line, first_pos, in_degree, out_degree)`` for every distinct token."""
+    occ = occurrences(lines, line, order)
+    agg = occ.groupBy("id").agg(
+        F.min(F.struct("line_no", "pos")).alias("f"),
+        F.coalesce(F.sum("listed"), F.lit(0)).cast("bigint").alias("in_degree"),
+        F.count_if(F.col("pos") > 0).alias("out_degree"),
+    )
+    return agg.select(
+        "id",
+        F.col("f.line_no").alias("first_line"),
+        F.col("f.pos").alias("first_pos"),
+        "in_degree",
+        "out_degree",
+    )
 
 
 def read_inlinks(lines: DataFrame, line: str = "line", order: str = "line_no") -> Graph:
@@ -60,24 +81,16 @@ def line_audit(lines: DataFrame, line: str = "line", order: str = "line_no") ->
         F.count_if(n_tokens == 0).alias("blank_lines"),
         F.count_if(n_tokens == 1).alias("lone_lines"),
     )
-    e = inlink_edges(lines, line, order)
-    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    pairs = inlink_edges(lines, line, order).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     per_pair = pairs.agg(
         F.coalesce(F.sum("m"), F.lit(0)).alias("edges"),
         F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("m"))), F.lit(0)).alias("self_loops"),
         (F.coalesce(F.sum("m"), F.lit(0)) - F.count(F.lit(1))).alias("repeated_edges"),
     )
-    v = inlink_vertices(lines, line, order).select("id")
-    has_out = e.select(F.col("src").alias("id")).distinct().select("id", F.lit(True).alias("o"))
-    has_in = e.select(F.col("dst").alias("id")).distinct().select("id", F.lit(True).alias("i"))
-    per_vertex = (
-        v.join(has_out, "id", "left")
-        .join(has_in, "id", "left")
-        .agg(
-            F.count(F.lit(1)).alias("vertices"),
-            F.count_if(F.col("o").isNull()).alias("dangling"),
-            F.count_if(F.col("i").isNull()).alias("no_inlink"),
-        )
+    per_vertex = inlink_vertices(lines, line, order).agg(
+        F.count(F.lit(1)).alias("vertices"),
+        F.count_if(F.col("out_degree") == 0).alias("dangling"),
+        F.count_if(F.col("in_degree") == 0).alias("no_inlink"),
     )
     return side_by_side(per_line, per_pair, per_vertex).select(
         *[
