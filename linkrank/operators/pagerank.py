@@ -115,12 +115,21 @@ def _degree_table(g: Graph, path: str) -> tuple[DataFrame, dict]:
 
 
 def _start_state(
-    deg: DataFrame, n: int, z: int, init: str, start: DataFrame | None
+    deg: DataFrame, n: int, z: int, init: str, start: DataFrame | None, absent: str = "uniform"
 ) -> tuple[DataFrame, float | None]:
-    """The round-0 state and, when it is a constant, its rank."""
+    """The round-0 state and, when it is a constant, its rank.
+
+    With a ``start`` table, vertices it does not list start at ``1/N`` (``absent="uniform"``)
+    or hold no rank at all (``absent="none"``, for continuing a drop run whose lost vertices
+    must stay lost). Rows of ``start`` naming no vertex of the graph are ignored.
+    """
     uniform = 1.0 / n
     if start is not None:
         given = start.select("id", F.col("rank").alias("given"))
+        if absent == "none":
+            return deg.join(given, "id", "inner").select("id", "out_degree", F.col("given").alias("rank")), None
+        if absent != "uniform":
+            raise ValueError(f"unknown rule for vertices without a start rank {absent!r}")
         state = deg.join(given, "id", "left").select(
             "id", "out_degree", F.coalesce("given", F.lit(uniform)).alias("rank")
         )
@@ -215,6 +224,7 @@ def run_pagerank(
     dangling: str = REDISTRIBUTE,
     init: str = "uniform",
     start: DataFrame | None = None,
+    absent: str = "uniform",
     tol: float | None = None,
     workdir: str | None = None,
     resume: bool = False,
@@ -247,7 +257,7 @@ def run_pagerank(
         mass = _mass(state)
         k0 = done
     else:
-        state, rank0 = _start_state(deg, n, z, init, start)
+        state, rank0 = _start_state(deg, n, z, init, start, absent)
         mass = _mass(state) if rank0 is None else z * rank0
         k0 = 0
 
@@ -303,8 +313,13 @@ def pagerank_converged(
 def pagerank_resume(
     g: Graph, ranks: DataFrame, damping: float = 0.85, iterations: int = 1, dangling: str = REDISTRIBUTE, **kw
 ) -> RankRun:
-    """Continue from stored ``ranks(id, rank)``; vertices without a stored rank start at ``1/N``."""
-    return run_pagerank(g, damping, iterations, dangling=dangling, start=ranks, **kw)
+    """Continue from stored ``ranks(id, rank)``.
+
+    For the rank-conserving rule, vertices without a stored rank start at ``1/N``; for the drop
+    rule they hold no rank, as in the run that produced the snapshot.
+    """
+    absent = "none" if dangling == DROP else "uniform"
+    return run_pagerank(g, damping, iterations, dangling=dangling, start=ranks, absent=absent, **kw)
 
 
 def convergence_trace(run: RankRun) -> DataFrame:
