@@ -40,3 +40,8 @@ def count_files(spark: SparkSession, path: str, prefix: str = "part-") -> int:
     """Number of data files directly inside ``path``."""
     fs, p = _fs(spark, path)
     return sum(1 for s in fs.listStatus(p) if s.isFile() and s.getPath().getName().startswith(prefix))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
