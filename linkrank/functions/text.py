@@ -18,8 +18,8 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 
-# A maximal run of characters that are not whitespace: one token.
-TOKEN_PATTERN = "[^" + WHITESPACE_CLASS + "]+"
+# A maximal run of whitespace: one token separator.
+SEPARATOR_PATTERN = "[" + WHITESPACE_CLASS + "]+"
 
 # An optional sign followed by ASCII digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -33,8 +33,12 @@ def _col(c: Column | str) -> Column:
 
 
 def tokens(c: Column | str) -> Column:
-    """Split on runs of Unicode whitespace, as ``str.split()`` does; never yields empty tokens."""
-    return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
+    """Split on runs of Unicode whitespace, as ``str.split()`` does; never yields empty tokens.
+
+    Splitting at separator runs leaves an empty piece only before leading or after trailing
+    whitespace (or for an empty line); those pieces are removed.
+    """
+    return F.array_remove(F.split(_col(c), SEPARATOR_PATTERN, -1), "")
 
 
 def space_words(c: Column | str) -> Column:

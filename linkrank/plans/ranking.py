@@ -24,7 +24,7 @@ from linkrank.operators.walks import random_walk_visits
 from linkrank.session import fresh_dir
 from linkrank.sources.inlinks import inlink_edges, line_audit, read_inlinks
 from linkrank.sources.snapshots import load_ranks, save_ranks
-from linkrank.sources.tables import read_table
+from linkrank.sources.tables import read_table, spread
 
 log = logging.getLogger("linkrank")
 
@@ -33,7 +33,7 @@ DAMPING = 0.85
 
 
 def inlink_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "inlink_lines")
+    return spread(read_table(spark, folder, "inlink_lines"))
 
 
 def load_graph(spark: SparkSession, folder: str, workdir: str | None = None) -> Graph:

@@ -29,3 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over every task slot when its files yield fewer splits than there are slots.
+
+    Parsing text is CPU-bound; a small input stored in few row groups would otherwise be parsed
+    by a few tasks. Large inputs already have many splits and are left untouched (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
