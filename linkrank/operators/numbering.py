@@ -26,16 +26,20 @@ def dense_index(
 ) -> DataFrame:
     """Add ``name``: consecutive integers from ``start`` following ``order_by``.
 
-    ``order_by`` should be a total order; rows that tie get distinct numbers in an arbitrary
-    but fixed order.
+    Rows that tie get distinct, consecutive numbers in an arbitrary order. Ties are broken by
+    each row's position in the input before range partitioning, so a value shared by a large
+    share of all rows is split over several partitions instead of landing in one.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [*order_by, F.col("_tie")]
     local = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .drop("_tie")
         .checkpoint(eager=True)
     )
     part = F.shiftright("_mid", _LOCAL_BITS)
