@@ -12,12 +12,14 @@ Two recurrences are supported, with ``N`` vertices, damping ``d`` and ``s(v)`` t
 The start vector is uniform ``1/N``, "boosted" ``1/N + 1/(N * Z)`` for ``Z`` dangling vertices,
 or a given table of ranks (``1/N`` where it has none).
 
-Plan shape. Edges are aggregated once into ``(src, salt, dst, weight)``, hash-partitioned on
-``(src, salt)`` and cached; a source with many out-edges is split over several salts, so no
-task holds a hub's whole edge list. Each round is one job: the rank shares of the current
-state are shuffled to meet the cached edges (no edge shuffle), contributions are combined
-map-side by target, unioned with the state (which keeps vertices receiving nothing and
-carries the previous rank), grouped by vertex, and written to the shared folder. That write
+Plan shape. Edges are aggregated once into ``(src, dst, weight)`` and stored in the run's
+folder. Edges of ordinary sources form a table bucketed by source (and cached); edges of hub
+sources, whose out-degree exceeds a fair share of a partition, are kept apart and spread by
+target. Every round's state is committed as a table bucketed by vertex id with the same bucket
+count, so the rank shares meet the ordinary edges in place (no shuffle of either side) and meet
+the hub edges through a broadcast of at most ``4 * partitions`` hub shares. Contributions are
+combined map-side by target, unioned with the state (which keeps vertices receiving nothing and
+carries the previous rank) and grouped by vertex: one shuffle per round. The committed state
 cuts the lineage, so a lost executor only recomputes the current round; an Observation on the
 write gathers the L1 change, the dangling mass and the total in the same pass. Only those
 scalars reach the driver; ``M / N`` is fed back into the next round as a literal.
@@ -27,6 +29,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -73,32 +76,50 @@ def teleport(damping: float) -> float:
 
 
 class _Links:
-    """The cached, salted edge table and the rule that maps an out-degree to its salt count."""
+    """The edge tables cached for the loop, split by the out-degree of their source.
 
-    def __init__(self, g: Graph, degrees: DataFrame, edges: int, partitions: int):
+    A source with at most ``bucket`` out-edges is light: its edges are hash-partitioned on the
+    source, the same layout as the state table, so rank shares meet them without a shuffle. A
+    heavier source (a hub) would make its partition outsized, so hub edges are kept apart,
+    spread by target, and meet the hub shares through a broadcast. There are fewer than
+    ``4 * partitions`` hubs, because their out-degrees sum to at most the edge count.
+    """
+
+    def __init__(self, g: Graph, degrees: DataFrame, edges: int, partitions: int, path: str):
+        spark = g.vertices.sparkSession
         self.partitions = partitions
-        # A bucket (src, salt) holds at most about a quarter of a fair partition share.
         self.bucket = max(1, math.ceil(edges / (4 * partitions)))
-        heavy = degrees.where(F.col("out_degree") > self.bucket).select(
-            F.col("id").alias("src"), self.parts(F.col("out_degree")).alias("parts")
-        )
-        # At most edges / bucket = 4 * partitions rows: safe to copy to every task.
-        salted = g.edges.select("src", "dst").join(F.broadcast(heavy), "src", "left")
-        salted = salted.select(
-            "src", "dst", F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int").alias("salt")
+        hubs = degrees.where(F.col("out_degree") > self.bucket).select(
+            F.col("id").alias("src"), F.lit(True).alias("hub")
         )
-        self.table = (
-            salted.repartition(partitions, "src", "salt")
-            .groupBy("src", "salt", "dst")
-            .agg(F.count(F.lit(1)).alias("weight"))
-            .persist()
-        )
-
-    def parts(self, out_degree):
-        return F.when(out_degree > self.bucket, F.ceil(out_degree / F.lit(self.bucket))).otherwise(1).cast("int")
+        tagged = g.edges.select("src", "dst").join(F.broadcast(hubs), "src", "left")
+        weight = F.count(F.lit(1)).alias("weight")
+        self.light_table = _table_name(f"{path}/light")
+        if not storage.is_committed(spark, f"{path}/light"):
+            light = tagged.where(F.col("hub").isNull()).repartition(partitions, "src").groupBy("src", "dst").agg(weight)
+            light.write.mode("overwrite").bucketBy(partitions, "src").option("path", f"{path}/light").saveAsTable(
+                self.light_table
+            )
+        else:
+            _register(spark, self.light_table, f"{path}/light", "src string, dst string, weight bigint", "src", partitions)
+        if not storage.is_committed(spark, f"{path}/heavy"):
+            tagged.where(F.col("hub").isNotNull()).groupBy("src", "dst").agg(weight).write.mode("overwrite").parquet(
+                f"{path}/heavy"
+            )
+        self.light = spark.table(self.light_table).persist()
+        self.heavy = spark.read.schema("src string, dst string, weight bigint").parquet(f"{path}/heavy")
 
     def release(self) -> None:
-        self.table.unpersist()
+        self.light.unpersist()
+        self.light.sparkSession.sql(f"DROP TABLE IF EXISTS {self.light_table}")
+
+
+def _register(spark: SparkSession, name: str, path: str, schema: str, key: str, buckets: int) -> None:
+    """Register bucketed files written earlier (by a stopped run) as a table again."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
 
 
 def _degree_table(g: Graph, path: str) -> tuple[DataFrame, dict]:
@@ -158,12 +179,14 @@ def _step(
 ) -> DataFrame:
     """One synchronous round as a lazy plan; the result carries ``prev`` for the L1 change."""
     shares = state.where(F.col("out_degree") > 0).select(
-        F.col("id").alias("src"),
-        F.explode(F.sequence(F.lit(0), links.parts(F.col("out_degree")) - 1)).alias("salt"),
-        (F.col("rank") / F.col("out_degree")).alias("share"),
+        F.col("id").alias("src"), "out_degree", (F.col("rank") / F.col("out_degree")).alias("share")
     )
-    msgs = links.table.join(shares.hint("shuffle_hash"), ["src", "salt"]).select(
-        F.col("dst").alias("id"), (F.col("weight") * F.col("share")).alias("c")
+    light = shares.where(F.col("out_degree") <= links.bucket).select("src", "share")
+    hub = shares.where(F.col("out_degree") > links.bucket).select("src", "share")
+    msgs = (
+        links.light.join(light.hint("shuffle_hash"), "src")
+        .unionByName(links.heavy.join(F.broadcast(hub), "src"))
+        .select(F.col("dst").alias("id"), (F.col("weight") * F.col("share")).alias("c"))
     )
     carried = state.select(
         "id", "out_degree", F.col("rank").alias("prev"), F.lit(None).cast("double").alias("c")
@@ -192,7 +215,16 @@ def _step(
     return merged.select("id", "out_degree", rank.alias("rank"), "prev")
 
 
-def _write_round(state: DataFrame, path: str, k: int) -> dict:
+def _table_name(path: str) -> str:
+    return "linkrank_ranks_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
+
+
+def _write_round(state: DataFrame, path: str, k: int, partitions: int) -> dict:
+    """Commit a round's state to ``path``, bucketed by vertex id, gathering its metrics.
+
+    The bucketed layout matches the light edge table's partitioning, so the next round's join
+    reads both sides in place.
+    """
     obs = Observation(f"pagerank_round_{k}")
     observed = state.observe(
         obs,
@@ -201,7 +233,9 @@ def _write_round(state: DataFrame, path: str, k: int) -> dict:
         F.sum("rank").alias("total"),
         F.count(F.lit(1)).alias("rows"),
     )
-    observed.select("id", "out_degree", "rank").write.mode("overwrite").parquet(path)
+    observed.select("id", "out_degree", "rank").write.mode("overwrite").bucketBy(partitions, "id").option(
+        "path", path
+    ).saveAsTable(_table_name(path))
     m = obs.get
     return {k2: (m[k2] if m[k2] is not None else 0.0) for k2 in ("l1", "mass", "total", "rows")}
 
@@ -261,7 +295,7 @@ def run_pagerank(
         mass = _mass(state) if rank0 is None else z * rank0
         k0 = 0
 
-    links = _Links(g, deg, e, partitions)
+    links = _Links(g, deg, e, partitions, f"{workdir}/links")
     trace: list[tuple[int, float]] = []
     last: dict = {"l1": None, "total": None}
     k = k0
@@ -271,10 +305,12 @@ def run_pagerank(
             k += 1
             budget -= 1
             path = _round_path(workdir, k)
-            last = _write_round(_step(links, state, n, damping, mass, dangling), path, k)
+            last = _write_round(_step(links, state, n, damping, mass, dangling), path, k, partitions)
             if not keep_snapshots and k - 1 > k0:
-                storage.remove(spark, _round_path(workdir, k - 1))
-            state = spark.read.schema(STATE_SCHEMA).parquet(path)
+                old = _round_path(workdir, k - 1)
+                spark.sql(f"DROP TABLE IF EXISTS {_table_name(old)}")
+                storage.remove(spark, old)
+            state = spark.table(_table_name(path))
             mass = float(last["mass"])
             trace.append((k, float(last["l1"])))
             log.info("pagerank round %d: l1=%.3e total=%.12f rows=%d", k, last["l1"], last["total"], last["rows"])
