@@ -32,18 +32,22 @@ def occurrences(lines: DataFrame, line: str = "line", order: str = "line_no") ->
     ``listed`` is the number of sources after the first token, set on the first token only.
     """
     t = line_tokens(lines, line, order)
-    return t.select(
-        "line_no", F.size("t").alias("n"), F.posexplode("t").alias("pos", "id")
-    ).select("line_no", "pos", "id", F.when(F.col("pos") == 0, F.col("n") - 1).alias("listed"))
+    # The outer form yields one null row for a blank line, filtered out here; the inner form
+    # would make Spark infer a "has tokens" filter below any repartition of the lines and
+    # tokenise every line twice, once before the rows are spread over the tasks.
+    return (
+        t.select("line_no", F.size("t").alias("n"), F.posexplode_outer("t").alias("pos", "id"))
+        .where(F.col("id").isNotNull())
+        .select("line_no", "pos", "id", F.when(F.col("pos") == 0, F.col("n") - 1).alias("listed"))
+    )
 
 
 def inlink_edges(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
     """``(src, dst, line_no, pos)``: one row per source token, ``pos`` being its position."""
     t = line_tokens(lines, line, order)
     rest = F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0)))
-    return t.select("line_no", F.get("t", 0).alias("dst"), F.posexplode(rest).alias("i", "src")).select(
-        "src", "dst", "line_no", (F.col("i") + 1).alias("pos")
-    )
+    pairs = t.select("line_no", F.get("t", 0).alias("dst"), F.posexplode_outer(rest).alias("i", "src"))
+    return pairs.where(F.col("src").isNotNull()).select("src", "dst", "line_no", (F.col("i") + 1).alias("pos"))
 
 
 def inlink_vertices(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
