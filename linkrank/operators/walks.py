@@ -14,6 +14,8 @@ which cuts the lineage: a lost executor only recomputes the current step.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +32,33 @@ def uniform(seed: int, walker: Column, step: int, purpose: str) -> Column:
     return h.bitwiseAND(F.lit(_MANTISSA)).cast("double") / float(1 << 53)
 
 
-def walk_tables(g: Graph, workdir: str) -> tuple[DataFrame, DataFrame, int]:
-    """Write and return ``(vid, id, out_degree, base)``, ``(eidx, dst_vid)`` and N."""
-    spark = g.vertices.sparkSession
+def _bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Commit ``df`` to ``path`` as a table bucketed on ``key`` and return the table."""
+    name = "linkrank_walk_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
+    df.write.mode("overwrite").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def walk_tables(g: Graph, workdir: str, buckets: int) -> tuple[DataFrame, DataFrame, int]:
+    """Commit and return ``(vid, id, out_degree, base)`` bucketed on ``vid``, ``(eidx, dst_vid)``
+    bucketed on ``eidx``, and N.
+
+    Surfer positions are stored bucketed on ``vid`` as well, so each step joins them to the
+    vertex table in place, and only the surfers that follow an edge are shuffled (by edge index)
+    to meet the stored edge table; neither table moves.
+    """
     vt = dense_index(with_out_degree(g), [F.col("id")], name="vid")
     en = dense_index(g.edges.select("src", "dst"), [F.col("src"), F.col("dst")], name="eidx")
     base = en.groupBy(F.col("src").alias("id")).agg(F.min("eidx").alias("base"))
-    vt.join(base, "id", "left").select("vid", "id", "out_degree", "base").write.parquet(f"{workdir}/vertices")
-    en.join(vt.select(F.col("id").alias("dst"), F.col("vid").alias("dst_vid")), "dst").select(
-        "eidx", "dst_vid"
-    ).write.parquet(f"{workdir}/edges")
-    vtab = spark.read.parquet(f"{workdir}/vertices")
-    etab = spark.read.parquet(f"{workdir}/edges")
+    vtab = _bucketed(
+        vt.join(base, "id", "left").select("vid", "id", "out_degree", "base"), f"{workdir}/vertices", "vid", buckets
+    )
+    etab = _bucketed(
+        en.join(vt.select(F.col("id").alias("dst"), F.col("vid").alias("dst_vid")), "dst").select("eidx", "dst_vid"),
+        f"{workdir}/edges",
+        "eidx",
+        buckets,
+    )
     n = vtab.count()
     return vtab, etab, n
 
@@ -64,29 +81,32 @@ def random_walk_visits(
     """
     spark = g.vertices.sparkSession
     workdir = workdir or fresh_dir(spark, "walks")
-    vtab, etab, n = walk_tables(g, workdir)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    vtab, etab, n = walk_tables(g, workdir, buckets)
     if n == 0 or steps <= 0:
         return spark.createDataFrame([], "id string, visits bigint, share double")
     w = walkers if walkers is not None else n
     walker = F.col("walker")
-    pos = spark.range(w).select(
+    start = spark.range(w).select(
         F.col("id").alias("walker"), F.floor(uniform(seed, walker, 0, "start") * n).cast("bigint").alias("vid")
     )
+    pos = _bucketed(start, f"{workdir}/start", "vid", buckets)
     hop = vtab.select("vid", "out_degree", "base")
     for k in range(1, steps + 1):
-        at = pos.join(hop, "vid")
         follow = (F.col("out_degree") > 0) & (uniform(seed, walker, k, "move") < F.lit(damping))
         pick = uniform(seed, walker, k, "pick")
-        moved = (
-            at.where(follow)
-            .select("walker", (F.col("base") + F.floor(pick * F.col("out_degree"))).cast("bigint").alias("eidx"))
-            .join(etab, "eidx")
-            .select("walker", F.col("dst_vid").alias("vid"))
+        # A surfer that jumps gets a distinct negative edge index that matches no edge, so the
+        # jumpers spread over all partitions instead of sharing a null key.
+        chosen = pos.join(hop, "vid").select(
+            "walker",
+            F.when(follow, F.col("base") + F.floor(pick * F.col("out_degree")))
+            .otherwise(-1 - walker)
+            .cast("bigint")
+            .alias("eidx"),
+            F.when(~follow, F.floor(pick * n)).cast("bigint").alias("jump"),
         )
-        jumped = at.where(~follow).select("walker", F.floor(pick * n).cast("bigint").alias("vid"))
-        path = f"{workdir}/steps/step={k}"
-        moved.unionByName(jumped).write.parquet(path)
-        pos = spark.read.parquet(path)
+        landed = chosen.join(etab, "eidx", "left").select("walker", F.coalesce("dst_vid", "jump").alias("vid"))
+        pos = _bucketed(landed, f"{workdir}/steps/step={k}", "vid", buckets)
     visits = spark.read.parquet(f"{workdir}/steps").groupBy("vid").agg(F.count(F.lit(1)).alias("visits"))
     total = float(w) * steps
     return visits.join(vtab.select("vid", "id"), "vid").select(
