@@ -157,3 +157,15 @@ def test_partition_profile_counts_every_edge(spark, data_root):
     folder = f"{data_root}/sf0.001"
     _, edges = python_graph(folder)
     assert sum(r["rows"] for r in ranking.partition_profile(spark, folder).collect()) == len(edges)
+
+
+def test_streaming_upserts_survive_a_restart(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    cells_dir, titles_dir = str(tmp_path / "cells"), str(tmp_path / "titles")
+    first = sorted(tuple(r) for r in streaming.streaming_latest_cells(spark, folder, cells_dir).collect())
+    again = sorted(tuple(r) for r in streaming.streaming_latest_cells(spark, folder, cells_dir).collect())
+    assert first == again and first
+    t1 = {r["title"]: r["total_copies"] for r in streaming.streaming_title_totals(spark, folder, titles_dir).collect()}
+    t2 = {r["title"]: r["total_copies"] for r in streaming.streaming_title_totals(spark, folder, titles_dir).collect()}
+    assert t1 == t2
+    assert t1 == {r["title"]: r["total_copies"] for r in books.copies_by_title(spark, folder).collect()}
