@@ -77,10 +77,12 @@ def _running_totals(
     return read_upserts(spark, table, schema, keys)
 
 
-def streaming_inlink_edges(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
+def streaming_inlink_edges(
+    spark: SparkSession, folder: str, workdir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """``(src, dst, line_no)``: edges of arriving in-link lines, appended once per line."""
     workdir = workdir or fresh_dir(spark, "stream_edges")
-    lines = read_stream(spark, folder, "inlink_lines")
+    lines = read_stream(spark, folder, "inlink_lines", files_per_batch)
     edges = inlink_edges(lines).select("src", "dst", "line_no")
     writer = (
         edges.writeStream.format("parquet")
@@ -92,32 +94,39 @@ def streaming_inlink_edges(spark: SparkSession, folder: str, workdir: str | None
     return spark.read.parquet(f"{workdir}/edges")
 
 
-def streaming_word_count(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
+def streaming_word_count(
+    spark: SparkSession, folder: str, workdir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """``(word, count)``: running counts of space-separated words over arriving text lines."""
     workdir = workdir or fresh_dir(spark, "stream_words")
-    lines = read_stream(spark, folder, "text_lines")
+    lines = read_stream(spark, folder, "text_lines", files_per_batch)
     counts = lines.select(F.explode(space_words("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
     return _running_totals(spark, counts, workdir, "word string, count bigint", ["word"])
 
 
-def streaming_title_totals(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
+def streaming_title_totals(
+    spark: SparkSession, folder: str, workdir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """``(title, total_copies)``: running copies per title over arriving sales rows."""
     workdir = workdir or fresh_dir(spark, "stream_titles")
-    sales = read_stream(spark, folder, "book_days").where(F.col("title").isNotNull() & F.col("copies").isNotNull())
+    sales = read_stream(spark, folder, "book_days", files_per_batch)
+    sales = sales.where(F.col("title").isNotNull() & F.col("copies").isNotNull())
     totals = sales.groupBy("title").agg(F.sum("copies").alias("total_copies"))
     return _running_totals(spark, totals, workdir, "title string, total_copies bigint", ["title"])
 
 
-def streaming_latest_cells(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
+def streaming_latest_cells(
+    spark: SparkSession, folder: str, workdir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The newest version of every cell over arriving puts, whatever their arrival order.
 
     The state keeps ``max(struct(ts, value))`` per cell, so a late, older put never replaces a
     newer version. Malformed puts are appended to a quarantine table by a second query.
     """
     workdir = workdir or fresh_dir(spark, "stream_cells")
-    puts = read_stream(spark, folder, "cell_puts")
+    puts = read_stream(spark, folder, "cell_puts", files_per_batch)
     good, bad = C.split_puts(puts)
     quarantine = (
         bad.writeStream.format("parquet")

@@ -169,3 +169,21 @@ def test_streaming_upserts_survive_a_restart(spark, data_root, tmp_path):
     t2 = {r["title"]: r["total_copies"] for r in streaming.streaming_title_totals(spark, folder, titles_dir).collect()}
     assert t1 == t2
     assert t1 == {r["title"]: r["total_copies"] for r in books.copies_by_title(spark, folder).collect()}
+
+
+def test_streams_over_many_batches_equal_batch_jobs(spark, data_root, tmp_path):
+    src = f"{data_root}/odd"
+    folder = str(tmp_path / "arriving")
+    for table in ("text_lines", "book_days", "cell_puts", "inlink_lines"):
+        # The table split into several files, so that each file arrives as its own batch.
+        spark.read.parquet(f"{src}/{table}.parquet").repartition(4).write.parquet(f"{folder}/{table}.parquet")
+    words = streaming.streaming_word_count(spark, folder, str(tmp_path / "w"), files_per_batch=1)
+    assert sorted(map(tuple, words.collect())) == sorted(map(tuple, texts.word_count_job(spark, src).collect()))
+    totals = streaming.streaming_title_totals(spark, folder, str(tmp_path / "t"), files_per_batch=1)
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, books.copies_by_title(spark, src).collect()))
+    from linkrank.plans import cells as cell_jobs
+
+    latest = streaming.streaming_latest_cells(spark, folder, str(tmp_path / "c"), files_per_batch=1)
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, cell_jobs.latest_cells(spark, src).collect()))
+    edges = streaming.streaming_inlink_edges(spark, folder, str(tmp_path / "e"), files_per_batch=1)
+    assert edges.count() == ranking.inlink_graph_build(spark, src).count()
