@@ -22,7 +22,7 @@ from linkrank.operators.keyed import top_k
 from linkrank.operators.numbering import dense_index
 from linkrank.operators.walks import random_walk_visits
 from linkrank.session import fresh_dir
-from linkrank.sources.inlinks import inlink_edges, line_audit, read_inlinks
+from linkrank.sources.inlinks import inlink_edges, line_audit, occurrences, read_inlinks
 from linkrank.sources.snapshots import load_ranks, save_ranks
 from linkrank.sources.tables import read_table, spread
 
@@ -105,10 +105,7 @@ def initial_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """``(src, dst, share)``: what each edge occurrence carries in a first round from ``1/N``."""
-    g = load_graph(spark, folder)
-    n = G.vertex_stats(g)["vertices"]
-    deg = g.vertices.where(F.col("out_degree") > 0).select(F.col("id").alias("src"), "out_degree")
-    return g.edges.join(deg, "src").select("src", "dst", (F.lit(1.0 / max(n, 1)) / F.col("out_degree")).alias("share"))
+    return G.contributions(load_graph(spark, folder))
 
 
 def dangling_mass(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +136,6 @@ def approx_vertex_count(spark: SparkSession, folder: str, rsd: float = 0.005) ->
     The sketch is merged map-side, so the estimate needs no shuffle of the pages themselves;
     ``rsd`` 0.005 keeps a 2% error beyond four standard errors.
     """
-    from linkrank.sources.inlinks import occurrences
-
     occ = occurrences(inlink_lines(spark, folder))
     return occ.agg(F.approx_count_distinct("id", rsd).cast("bigint").alias("vertices_estimate"))
 
