@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkrank.functions.text import percent, percent_label
 from linkrank.operators import matrix as M
