@@ -151,3 +151,17 @@ def _rank_large(rows: DataFrame, matrix_id: int, damping: float, tol: float, max
     return run.ranks.select(
         F.lit(matrix_id).cast("bigint").alias("matrix_id"), F.col("id").cast("bigint").alias("vertex"), "rank"
     )
+
+
+def graph_from_matrix(rows: DataFrame) -> Graph:
+    """The graph of one square 0/1 matrix ``(row_id, cells)``: every row is a vertex, every 1 an edge.
+
+    Vertex ids are the row ids as strings, so the graph can be ranked like any other.
+    """
+    keyed = rows.select(F.lit(0).cast("bigint").alias("matrix_id"), "row_id", "cells")
+    faults = [r["reason"] for r in matrix_faults(keyed).collect()]
+    if faults:
+        raise ValueError(f"not a square 0/1 matrix: {', '.join(faults)}")
+    vertices = distinct_rows(keyed).select(F.col("row_id").cast("string").alias("id"))
+    edges = matrix_edges(keyed).select(F.col("src").cast("string").alias("src"), F.col("dst").cast("string").alias("dst"))
+    return Graph(vertices, edges)

@@ -34,3 +34,9 @@ def write_buckets(df: DataFrame, bucket: Column, value: str, path: str) -> None:
 def read_buckets(spark: SparkSession, path: str) -> DataFrame:
     """``(bucket, value)`` read back from a folder written by :func:`write_buckets`."""
     return spark.read.text(path)
+
+
+def from_values(spark: SparkSession, rows: list, schema: str, partitions: int | None = None) -> DataFrame:
+    """Distribute a small local collection as a DataFrame, optionally over ``partitions`` partitions."""
+    df = spark.createDataFrame(rows, schema)
+    return df.repartition(partitions) if partitions else df

@@ -115,3 +115,16 @@ def test_partitioning_changes_nothing(spark, edge_cases):
     a = as_dict(PR.pagerank(edge_cases, partitions=1).ranks)
     b = as_dict(PR.pagerank(edge_cases, partitions=7).ranks)
     close(a, b, 1e-15)
+
+
+def test_matrix4_as_a_graph(spark):
+    from linkrank.operators.matrix import graph_from_matrix
+    from linkrank.sources.files import from_values
+
+    rows = from_values(spark, [(0, [0, 0, 1, 1]), (1, [0, 0, 1, 1]), (2, [1, 1, 0, 0]), (3, [0, 1, 1, 0])],
+                       "row_id bigint, cells array<int>", partitions=2)
+    g = graph_from_matrix(rows)
+    close(as_dict(PR.pagerank(g, iterations=15).ranks),
+          {"0": 0.175438397723, "1": 0.272234689324, "2": 0.324561602277, "3": 0.227765310676})
+    with pytest.raises(ValueError):
+        graph_from_matrix(from_values(spark, [(0, [0, 1]), (1, [1, 2])], "row_id bigint, cells array<int>"))
