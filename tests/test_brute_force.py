@@ -70,8 +70,9 @@ def test_random_surfers_follow_expectation(spark):
     assert again == {k: v for k, (v, _) in visits.items()}
 
 
-def test_matrix_pagerank_matches_dense_solver(spark, data_root):
-    folder = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_matrix_pagerank_matches_dense_solver(spark, data_root, data):
+    folder = f"{data_root}/{data}"
     rows = pq.read_table(f"{folder}/adjacency_rows.parquet").to_pandas()
     bad = {r["matrix_id"] for r in matrices.matrix_check(spark, folder).collect()}
     got = {(r["matrix_id"], r["vertex"]): r["rank"] for r in matrices.pagerank_matrix(spark, folder).collect()}
