@@ -148,3 +148,18 @@ def take_first_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows of the number files, ordered by path then line number."""
     lines = read_table(spark, folder, "number_lines")
     return K.take(lines, n, ["path", "line_no"]).select("path", "line_no", "line")
+
+
+# --- plain text folders --------------------------------------------------------------------
+
+
+def word_count_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(word, count)`` over every line of every text file under ``path``."""
+    return K.word_count(files.read_lines(spark, path), "value", space_words)
+
+
+def sort_number_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(position, value)``: the integers of every text file under ``path``, sorted ascending."""
+    values = files.read_lines(spark, path).select(parse_int64("value").alias("value"))
+    values = values.where(F.col("value").isNotNull())
+    return K.ranked_positions(values, [F.asc("value")], start=0).select("position", "value")

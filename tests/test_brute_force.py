@@ -188,3 +188,18 @@ def test_streams_over_many_batches_equal_batch_jobs(spark, data_root, tmp_path):
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, cell_jobs.latest_cells(spark, src).collect()))
     edges = streaming.streaming_inlink_edges(spark, folder, str(tmp_path / "e"), files_per_batch=1)
     assert edges.count() == ranking.inlink_graph_build(spark, src).count()
+
+
+def test_text_folders_give_the_table_results(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    for table in ("text_lines", "number_lines"):
+        lines = spark.read.parquet(f"{folder}/{table}.parquet").orderBy("path", "line_no")
+        # Lines holding a line break would be split by a text round trip; this check leaves them out.
+        lines.where(~lines["line"].rlike("[\\n\\r]")).select("line").write.text(str(tmp_path / table))
+    kept = spark.read.parquet(f"{folder}/text_lines.parquet").where("line not rlike '[\\n\\r]'")
+    want = sorted(map(tuple, texts.K.word_count(kept, "line", texts.space_words).collect()))
+    assert sorted(map(tuple, texts.word_count_files(spark, str(tmp_path / "text_lines")).collect())) == want
+    nums = spark.read.parquet(f"{folder}/number_lines.parquet").where("line not rlike '[\\n\\r]'")
+    values = sorted(r[0] for r in nums.select(texts.parse_int64("line")).collect() if r[0] is not None)
+    got = [r["value"] for r in texts.sort_number_files(spark, str(tmp_path / "number_lines")).orderBy("position").collect()]
+    assert got == values
