@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -77,13 +77,12 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     marked = rows.withColumn("mark", F.xxhash64("text"))
-    # Copies of one text count once, so a text repeated everywhere cannot fill the sample.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
-    ranked = marked.select("lang", "mark").distinct().withColumn("place", place)
-    bounds = ranked.where(F.col("place") <= sample_per_language).groupBy("lang").agg(F.max("mark").alias("bound"))
+    # Hashes are spread evenly, so a share of their range is a share of the distinct texts. Copies
+    # of one text count once, so a text repeated everywhere cannot fill the sample.
+    shares = marked.groupBy("lang").agg((sample_per_language / F.approx_count_distinct("mark")).alias("share"))
     chosen = (
-        marked.join(F.broadcast(bounds), "lang")  # one row per language
-        .where(F.col("mark") <= F.col("bound"))
+        marked.join(F.broadcast(shares), "lang")  # one row per language
+        .where(F.col("mark").cast("double") / 2.0**64 + 0.5 < F.col("share"))
         .dropDuplicates(["lang", "mark"])
         .select("lang", "text")
     )
