@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.session import shared_dir
+
 _TAG = re.compile(
     r"""<(?:!--(?:.*?-->|.*)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>?|[!?/][^>]*>?)""", re.S
 )
@@ -37,6 +39,7 @@ _APART_WORDS = {
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 _NEGATIONS = {"has", "with", "no", "without", "hide"}
+_FEW_HOSTS = 100_000  # up to so many winning paths are copied to every task
 _KEPT = {"html", "body", "main", "article"}  # never apart because of a class
 
 
@@ -154,6 +157,8 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     Repeated rows are kept; other columns are ignored.
     """
 
+    shared_dir(pages.sparkSession)
+
     @F.pandas_udf("string")
     def vote(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: main_container(read_blocks(t)))
@@ -166,6 +171,9 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), F.col(html_col).alias("_html"), host.alias("_host"))
     votes = rows.select("_host", vote("_html").alias("container")).where("container is not null").groupBy("_host", "container").count()
     winners = votes.groupBy("_host").agg(F.max(F.struct("count", "container"))["container"].alias("container"))
+    winners = winners.checkpoint()
+    if winners.count() <= _FEW_HOSTS:
+        winners = F.broadcast(winners)  # the pages then stay where they were read
     return rows.join(winners, "_host", "left").select(
         F.col("_id").alias(id_col), F.col("_url").alias(url_col), extract("_html", "container").alias("text"), "container"
     )
