@@ -48,6 +48,36 @@ def split_puts(puts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.distinct(), bad
 
 
+def not_stored(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that a cell table does not hold yet; a repeated delivery adds none."""
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in VERSION_COLUMNS]
+    return versions.alias("n").join(stored.alias("o"), same, "left_anti")
+
+
+def as_of(versions: DataFrame, ts: int) -> DataFrame:
+    """Every cell as it stood at ``ts``: its newest version up to then and how many there were."""
+    seen = versions.where(F.col("ts") <= ts).groupBy(*CELL).agg(
+        F.max(F.struct("ts", "value")).alias("v"), F.count("*").alias("versions")
+    )
+    return seen.select(*CELL, "v.ts", "v.value", "versions")
+
+
+def wide_to_versions(rows: DataFrame, key: str, family: str, ts: int, prefix: str = "") -> DataFrame:
+    """One version at ``ts`` for every column that is not null; ``key`` gives the row key.
+
+    ``prefix`` is cut off the column names. Values become text that casts back to the same value.
+    """
+    cells = F.array(*(
+        F.struct(F.lit(c.removeprefix(prefix)).alias("qualifier"), F.col(c).cast("string").alias("value"))
+        for c in rows.columns if c != key
+    ))
+    return (
+        rows.select(F.col(key).cast("string").alias("row_key"), F.explode(cells).alias("c"))
+        .select("row_key", F.lit(family).alias("family"), "c.qualifier", F.lit(ts).cast("bigint").alias("ts"), "c.value")
+        .where(F.col("value").isNotNull())
+    )
+
+
 def newest(versions: DataFrame) -> DataFrame:
     """``(row_key, family, qualifier, ts, value)`` of the newest version of every cell."""
     latest = versions.groupBy(*CELL).agg(F.max(F.struct("ts", "value")).alias("v"))

@@ -61,13 +61,11 @@ class RankRun:
     last_l1: float | None
     trace: list[tuple[int, float]] = field(default_factory=list)
     workdir: str = ""
-
-    def snapshot(self, k: int) -> str:
-        return _round_path(self.workdir, k)
+    state_table: str = ""
 
 
 def _round_path(workdir: str, k: int) -> str:
-    return f"{workdir}/round={k:05d}"
+    return storage.new_attempt(f"{workdir}/round={k:05d}")
 
 
 def teleport(damping: float) -> float:
@@ -95,44 +93,39 @@ class _Links:
         tagged = g.edges.select("src", "dst").join(F.broadcast(hubs), "src", "left")
         weight = F.count(F.lit(1)).alias("weight")
         self.light_table = _table_name(f"{path}/light")
-        if not storage.is_committed(spark, f"{path}/light"):
-            light = tagged.where(F.col("hub").isNull()).repartition(partitions, "src").groupBy("src", "dst").agg(weight)
-            light.write.mode("overwrite").bucketBy(partitions, "src").option("path", f"{path}/light").saveAsTable(
-                self.light_table
-            )
-        else:
-            _register(spark, self.light_table, f"{path}/light", "src string, dst string, weight bigint", "src", partitions)
-        if not storage.is_committed(spark, f"{path}/heavy"):
-            tagged.where(F.col("hub").isNotNull()).groupBy("src", "dst").agg(weight).write.mode("overwrite").parquet(
-                f"{path}/heavy"
-            )
+        light = tagged.where(F.col("hub").isNull()).repartition(partitions, "src").groupBy("src", "dst").agg(weight)
+        light.write.bucketBy(partitions, "src").option("path", f"{path}/light").saveAsTable(self.light_table)
+        tagged.where(F.col("hub").isNotNull()).groupBy("src", "dst").agg(weight).write.parquet(f"{path}/heavy")
+        self.path = path
         self.light = spark.table(self.light_table).persist()
         self.heavy = spark.read.schema("src string, dst string, weight bigint").parquet(f"{path}/heavy")
 
     def release(self) -> None:
+        """Forget the tables and delete their files, which no result reads."""
+        spark = self.light.sparkSession
         self.light.unpersist()
-        self.light.sparkSession.sql(f"DROP TABLE IF EXISTS {self.light_table}")
-
-
-def _register(spark: SparkSession, name: str, path: str, schema: str, key: str, buckets: int) -> None:
-    """Register bucketed files written earlier (by a stopped run) as a table again."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
-    )
+        spark.sql(f"DROP TABLE IF EXISTS {self.light_table}")
+        storage.remove(spark, self.path)
 
 
-def _degree_table(g: Graph, path: str) -> tuple[DataFrame, dict]:
-    spark = g.vertices.sparkSession
-    if not storage.is_committed(spark, path):
-        with_out_degree(g).write.mode("overwrite").parquet(path)
-    deg = spark.read.schema("id string, out_degree bigint").parquet(path)
+def _degree_stats(deg: DataFrame) -> dict:
     row = deg.agg(
         F.count(F.lit(1)).alias("vertices"),
         F.count_if(F.col("out_degree") == 0).alias("dangling"),
         F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
     ).collect()[0]
-    return deg, {k: int(row[k]) for k in ("vertices", "dangling", "edges")}
+    return {k: int(row[k]) for k in ("vertices", "dangling", "edges")}
+
+
+def _check_settings(spark: SparkSession, workdir: str, settings: dict) -> None:
+    """Store the settings of a new run; refuse to go on with a run that has others."""
+    stored = storage.finished_attempt(spark, f"{workdir}/settings")
+    if stored is None:
+        spark.createDataFrame([settings]).coalesce(1).write.json(storage.new_attempt(f"{workdir}/settings"))
+        return
+    found = spark.read.json(stored).first().asDict()
+    if found != settings:
+        raise ValueError(f"the run in {workdir} has the settings {found}, not {settings}")
 
 
 def _start_state(
@@ -233,20 +226,21 @@ def _write_round(state: DataFrame, path: str, k: int, partitions: int) -> dict:
         F.sum("rank").alias("total"),
         F.count(F.lit(1)).alias("rows"),
     )
-    observed.select("id", "out_degree", "rank").write.mode("overwrite").bucketBy(partitions, "id").option(
+    observed.select("id", "out_degree", "rank").write.bucketBy(partitions, "id").option(
         "path", path
     ).saveAsTable(_table_name(path))
     m = obs.get
     return {k2: (m[k2] if m[k2] is not None else 0.0) for k2 in ("l1", "mass", "total", "rows")}
 
 
-def _latest_round(spark: SparkSession, workdir: str, limit: int) -> int | None:
+def _latest_round(spark: SparkSession, workdir: str, limit: int) -> tuple[int, str] | None:
+    """The number and folder of the last finished round up to ``limit``."""
     done = []
     for name in storage.list_dirs(spark, workdir):
         if name.startswith("round=") and storage.is_committed(spark, f"{workdir}/{name}"):
-            k = int(name.split("=", 1)[1])
+            k = int(name.split("=", 1)[1].split(".")[0])
             if k <= limit:
-                done.append(k)
+                done.append((k, f"{workdir}/{name}"))
     return max(done) if done else None
 
 
@@ -268,17 +262,24 @@ def run_pagerank(
 ) -> RankRun:
     """Run up to ``iterations`` rounds; stop early after the first round with L1 change < ``tol``.
 
-    ``workdir`` (default: a new folder under the shared checkpoint folder) receives the degree
-    table and one snapshot ``round=k`` per round. With ``resume=True`` the run continues from
-    the latest complete snapshot found there, so a stopped job restarted with the same
-    arguments ends with the ranks of an unbroken run. ``max_rounds_this_run`` bounds the rounds
+    ``workdir`` (default: a new folder under the shared checkpoint folder) receives one snapshot
+    per round. With ``resume=True`` the run continues from the latest complete snapshot found
+    there, so a stopped job ends with the ranks of an unbroken run, whatever the partition
+    counts of its sessions; another damping or dangling rule than the stored run's is an error.
+    ``max_rounds_this_run`` bounds the rounds
     done by this call (a time-boxed run); call again with ``resume=True`` to go on. Unless
     ``keep_snapshots`` is set, each snapshot is deleted once the next one is committed.
     """
     spark = g.vertices.sparkSession
     workdir = workdir or fresh_dir(spark, "pagerank")
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    deg, stats = _degree_table(g, f"{workdir}/degrees")
+    if resume:
+        _check_settings(spark, workdir, {"damping": damping, "dangling": dangling})
+    deg = with_out_degree(g)
+    if "out_degree" not in g.vertices.columns:  # stored vertex tables have their degrees
+        deg.write.parquet(degrees := storage.new_attempt(f"{workdir}/degrees"))
+        deg = spark.read.schema("id string, out_degree bigint").parquet(degrees)
+    stats = _degree_stats(deg)
     n, z, e = stats["vertices"], stats["dangling"], stats["edges"]
     schema = "id string, rank double"
     if n == 0:
@@ -286,28 +287,27 @@ def run_pagerank(
         return RankRun(empty, 0, 0, 0, 0, 0.0, None, [], workdir)
 
     done = _latest_round(spark, workdir, iterations) if resume else None
-    if done is not None and done > 0:
-        state = spark.read.schema(STATE_SCHEMA).parquet(_round_path(workdir, done))
+    if done is not None:
+        k0, path = done
+        state = spark.read.schema(STATE_SCHEMA).parquet(path)
         mass = _mass(state)
-        k0 = done
     else:
         state, rank0 = _start_state(deg, n, z, init, start, absent)
         mass = _mass(state) if rank0 is None else z * rank0
         k0 = 0
 
-    links = _Links(g, deg, e, partitions, f"{workdir}/links")
+    links = _Links(g, deg, e, partitions, storage.new_attempt(f"{workdir}/links"))
     trace: list[tuple[int, float]] = []
     last: dict = {"l1": None, "total": None}
-    k = k0
+    k, path = k0, ""
     budget = max_rounds_this_run if max_rounds_this_run is not None else iterations
     try:
         while k < iterations and budget > 0:
             k += 1
             budget -= 1
-            path = _round_path(workdir, k)
+            old, path = path, _round_path(workdir, k)
             last = _write_round(_step(links, state, n, damping, mass, dangling), path, k, partitions)
-            if not keep_snapshots and k - 1 > k0:
-                old = _round_path(workdir, k - 1)
+            if not keep_snapshots and old:
                 spark.sql(f"DROP TABLE IF EXISTS {_table_name(old)}")
                 storage.remove(spark, old)
             state = spark.table(_table_name(path))
@@ -321,7 +321,7 @@ def run_pagerank(
     if last["total"] is None:
         last["total"] = float(state.agg(F.sum("rank")).collect()[0][0] or 0.0)
     ranks = state.select("id", "rank")
-    return RankRun(ranks, k, n, e, z, float(last["total"]), last["l1"], trace, workdir)
+    return RankRun(ranks, k, n, e, z, float(last["total"]), last["l1"], trace, workdir, _table_name(path) if path else "")
 
 
 def pagerank(g: Graph, damping: float = 0.85, iterations: int = 15, **kw) -> RankRun:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def new_attempt(path: str) -> str:
+    """A folder of its own for one attempt to write what belongs at ``path``.
+
+    A write that was stopped leaves its folder behind, unfinished and ignored; a later attempt
+    neither trips over it nor deletes it.
+    """
+    return f"{path}.{uuid.uuid4().hex[:12]}"
+
+
+def finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """The folder of a finished attempt to write ``path``, or None."""
+    parent, _, name = path.rpartition("/")
+    for found in sorted(list_dirs(spark, parent)):
+        if found.startswith(f"{name}.") and is_committed(spark, f"{parent}/{found}"):
+            return f"{parent}/{found}"
+    return None
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this library wrote earlier in the same run."""
     fs, p = _fs(spark, path)

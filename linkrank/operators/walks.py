@@ -2,14 +2,15 @@
 
 Every vertex gets a dense id ``vid`` (0..N-1) and every edge a dense index ``eidx``, with the
 out-edges of one source numbered consecutively from ``base``. A surfer at a vertex with
-``out_degree`` edges follows edge ``base + floor(u * out_degree)``, so choosing an edge and
-jumping to a uniform vertex are both equi-joins on dense, evenly spread integer keys: a hub
-does not concentrate the edge table on one key, and only the surfers standing on the same
-vertex share a join key (which adaptive execution splits when it is skewed).
+``out_degree`` edges follows edge ``base + floor(u * out_degree)``. The stored edge brings the
+degree and base of its target along, so a surfer is never joined on the page it stands on: the
+join keys are edge indexes and uniformly drawn vertices, both evenly spread however popular a
+page is.
 
 Random draws are a hash of ``(seed, walker, step, purpose)``, so a retried task draws the same
 numbers and a run is repeatable. Each step's positions are written to the shared folder,
-which cuts the lineage: a lost executor only recomputes the current step.
+which cuts the lineage: a lost executor only recomputes the current step. Only the visits per
+page and step are kept.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators import storage
 from linkrank.operators.graph import Graph, with_out_degree
 from linkrank.operators.numbering import dense_index
 from linkrank.session import fresh_dir
@@ -33,19 +35,17 @@ def uniform(seed: int, walker: Column, step: int, purpose: str) -> Column:
 
 
 def _bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
-    """Commit ``df`` to ``path`` as a table bucketed on ``key`` and return the table."""
+    """Commit ``df`` to ``path`` as a table bucketed on ``key``, one file per bucket."""
     name = "linkrank_walk_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
-    df.write.mode("overwrite").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
 def walk_tables(g: Graph, workdir: str, buckets: int) -> tuple[DataFrame, DataFrame, int]:
-    """Commit and return ``(vid, id, out_degree, base)`` bucketed on ``vid``, ``(eidx, dst_vid)``
-    bucketed on ``eidx``, and N.
+    """Commit and return the vertices ``(vid, id, out_degree, base)``, the edges ``(eidx, vid,
+    out_degree, base)`` with what is known of their target, and N.
 
-    Surfer positions are stored bucketed on ``vid`` as well, so each step joins them to the
-    vertex table in place, and only the surfers that follow an edge are shuffled (by edge index)
-    to meet the stored edge table; neither table moves.
+    Both are bucketed on their first column, so a step shuffles surfers only.
     """
     vt = dense_index(with_out_degree(g), [F.col("id")], name="vid")
     en = dense_index(g.edges.select("src", "dst"), [F.col("src"), F.col("dst")], name="eidx")
@@ -53,14 +53,9 @@ def walk_tables(g: Graph, workdir: str, buckets: int) -> tuple[DataFrame, DataFr
     vtab = _bucketed(
         vt.join(base, "id", "left").select("vid", "id", "out_degree", "base"), f"{workdir}/vertices", "vid", buckets
     )
-    etab = _bucketed(
-        en.join(vt.select(F.col("id").alias("dst"), F.col("vid").alias("dst_vid")), "dst").select("eidx", "dst_vid"),
-        f"{workdir}/edges",
-        "eidx",
-        buckets,
-    )
-    n = vtab.count()
-    return vtab, etab, n
+    targets = vtab.select(F.col("id").alias("dst"), "vid", "out_degree", "base")
+    etab = _bucketed(en.join(targets, "dst").select("eidx", "vid", "out_degree", "base"), f"{workdir}/edges", "eidx", buckets)
+    return vtab, etab, vtab.count()
 
 
 def random_walk_visits(
@@ -87,27 +82,23 @@ def random_walk_visits(
         return spark.createDataFrame([], "id string, visits bigint, share double")
     w = walkers if walkers is not None else n
     walker = F.col("walker")
-    start = spark.range(w).select(
-        F.col("id").alias("walker"), F.floor(uniform(seed, walker, 0, "start") * n).cast("bigint").alias("vid")
-    )
-    pos = _bucketed(start, f"{workdir}/start", "vid", buckets)
-    hop = vtab.select("vid", "out_degree", "base")
+    place = ["walker", "vid", "out_degree", "base"]
+    drawn = lambda k, purpose: F.floor(uniform(seed, walker, k, purpose) * n).cast("bigint").alias("vid")
+    at = spark.range(w).withColumnRenamed("id", "walker").select("walker", drawn(0, "start")).join(vtab, "vid").select(place)
+    before = None
     for k in range(1, steps + 1):
-        follow = (F.col("out_degree") > 0) & (uniform(seed, walker, k, "move") < F.lit(damping))
-        pick = uniform(seed, walker, k, "pick")
-        # A surfer that jumps gets a distinct negative edge index that matches no edge, so the
-        # jumpers spread over all partitions instead of sharing a null key.
-        chosen = pos.join(hop, "vid").select(
-            "walker",
-            F.when(follow, F.col("base") + F.floor(pick * F.col("out_degree")))
-            .otherwise(-1 - walker)
-            .cast("bigint")
-            .alias("eidx"),
-            F.when(~follow, F.floor(pick * n)).cast("bigint").alias("jump"),
-        )
-        landed = chosen.join(etab, "eidx", "left").select("walker", F.coalesce("dst_vid", "jump").alias("vid"))
-        pos = _bucketed(landed, f"{workdir}/steps/step={k}", "vid", buckets)
-    visits = spark.read.parquet(f"{workdir}/steps").groupBy("vid").agg(F.count(F.lit(1)).alias("visits"))
+        follows = (F.col("out_degree") > 0) & (uniform(seed, walker, k, "move") < F.lit(damping))
+        edge = (F.col("base") + F.floor(uniform(seed, walker, k, "pick") * F.col("out_degree"))).cast("bigint")
+        along = at.where(follows).select("walker", edge.alias("eidx")).join(etab, "eidx").select(place)
+        jumped = at.where(~follows).select("walker", drawn(k, "pick")).join(vtab, "vid").select(place)
+        path = f"{workdir}/at/{k}"
+        along.union(jumped).write.parquet(path)
+        at = spark.read.schema(at.schema).parquet(path)
+        at.groupBy("vid").count().write.parquet(f"{workdir}/visits/step={k}")
+        if before:
+            storage.remove(spark, before)
+        before = path
+    visits = spark.read.parquet(f"{workdir}/visits").groupBy("vid").agg(F.sum("count").alias("visits"))
     total = float(w) * steps
     return visits.join(vtab.select("vid", "id"), "vid").select(
         "id", "visits", (F.col("visits") / F.lit(total)).alias("share")

@@ -8,8 +8,10 @@ family; malformed ones are quarantined with a reason.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.operators import cells as C
+from linkrank.operators import storage
 from linkrank.session import fresh_dir
 from linkrank.sources.tables import read_table
 
@@ -29,15 +31,27 @@ def versions(spark: SparkSession, folder: str) -> DataFrame:
     return C.split_puts(puts(spark, folder))[0]
 
 
-def load_cells(spark: SparkSession, folder: str, table: str, quarantine: str) -> DataFrame:
-    """Append the valid versions to the cell table at ``table`` and the bad puts to ``quarantine``.
+def read_cells(spark: SparkSession, table: str) -> DataFrame:
+    """The versions of the cell table stored at ``table``."""
+    return spark.read.schema(CELL_SCHEMA).parquet(table).select(*C.VERSION_COLUMNS)
+
+
+def store_versions(spark: SparkSession, versions: DataFrame, table: str) -> DataFrame:
+    """Append the versions that the cell table at ``table`` lacks, and return the table.
 
     The table is partitioned by family, so a read of one family prunes the others.
     """
+    if storage.exists(spark, table):
+        versions = C.not_stored(versions, read_cells(spark, table))
+    versions.write.mode("append").partitionBy("family").parquet(table)
+    return read_cells(spark, table)
+
+
+def load_cells(spark: SparkSession, folder: str, table: str, quarantine: str) -> DataFrame:
+    """Store the valid versions of all puts at ``table`` and the bad puts at ``quarantine``."""
     good, bad = C.split_puts(puts(spark, folder))
-    good.write.mode("append").partitionBy("family").parquet(table)
     bad.write.mode("append").parquet(quarantine)
-    return spark.read.schema(CELL_SCHEMA).parquet(table).select(*C.VERSION_COLUMNS)
+    return store_versions(spark, good, table)
 
 
 def put_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -94,3 +108,37 @@ def student_cells_load_scan(spark: SparkSession, folder: str, out: str | None =
     out = out or fresh_dir(spark, "student_cells")
     table = load_cells(spark, folder, f"{out}/table", f"{out}/quarantine")
     return C.scan_rows(table, "info", ["name", "gender", "age"])
+
+
+def stored_cells_as_of(
+    spark: SparkSession, folder: str, as_of: int = 1743465600000, out: str | None = None
+) -> DataFrame:
+    """Every cell as it stood at ``as_of`` (default: 2025-04-01 UTC), read from a stored table.
+
+    The puts are delivered twice; the second delivery adds no version.
+    """
+    out = out or fresh_dir(spark, "cells_as_of")
+    for _ in range(2):
+        load_cells(spark, folder, f"{out}/table", f"{out}/quarantine")
+    return C.as_of(read_cells(spark, f"{out}/table"), as_of)
+
+
+def wide_table_cell_load(spark: SparkSession, folder: str, ts: int = 1735689600000, out: str | None = None) -> DataFrame:
+    """Store the customer table as cells and scan them back: ``(row_key, cells, name, ...)``."""
+    out = out or fresh_dir(spark, "customer_cells")
+    customers = read_table(spark, folder, "customer")
+    table = store_versions(spark, C.wide_to_versions(customers, "c_custkey", "info", ts, prefix="c_"), f"{out}/table")
+    types = {"name": "string", "nationkey": "int", "acctbal": "double", "mktsegment": "string"}
+    counts = table.groupBy("row_key").agg(F.countDistinct("family", "qualifier").cast("int").alias("cells"))
+    typed = [F.col(c).cast(kind).alias(c) for c, kind in types.items()]
+    return counts.join(C.scan_rows(table, "info", list(types)), "row_key").select("row_key", "cells", *typed)
+
+
+def student_age_distribution(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """``(age, students)`` by each student's newest ``info:age``; anything but an age counts as null."""
+    out = out or fresh_dir(spark, "student_cells")
+    table = load_cells(spark, folder, f"{out}/table", f"{out}/quarantine")
+    ages = C.newest(table.where("family = 'info' and qualifier = 'age'"))
+    text = F.btrim("value", F.lit(" \t\r"))
+    age = F.when(text.rlike(r"\A[0-9]{1,3}\z"), text.cast("int"))
+    return ages.groupBy(age.alias("age")).agg(F.count("*").alias("students"))

@@ -16,12 +16,14 @@ from linkrank.functions.text import percent, percent_label, report_line
 from linkrank.operators import graph as G
 from linkrank.operators import storage
 from linkrank.operators import pagerank as PR
+from linkrank.operators.components import connected_components
 from linkrank.operators.graph import Graph
 from linkrank.operators.keyed import partition_profile as rows_per_partition
 from linkrank.operators.keyed import top_k
 from linkrank.operators.numbering import dense_index
 from linkrank.operators.walks import random_walk_visits
 from linkrank.session import fresh_dir
+from linkrank.sources.files import read_ordered_lines
 from linkrank.sources.inlinks import inlink_edges, line_audit, occurrences, read_inlinks
 from linkrank.sources.snapshots import load_ranks, save_ranks
 from linkrank.sources.tables import read_table, spread
@@ -46,9 +48,10 @@ def load_graph(spark: SparkSession, folder: str, workdir: str | None = None) ->
     """
     workdir = workdir or fresh_dir(spark, "graph")
     g = read_inlinks(inlink_lines(spark, folder))
-    if not storage.is_committed(spark, f"{workdir}/vertices"):
-        g.vertices.write.mode("overwrite").parquet(f"{workdir}/vertices")
-    return Graph(spark.read.parquet(f"{workdir}/vertices"), g.edges)
+    stored = storage.finished_attempt(spark, f"{workdir}/vertices")
+    if stored is None:
+        g.vertices.write.parquet(stored := storage.new_attempt(f"{workdir}/vertices"))
+    return Graph(spark.read.parquet(stored), g.edges)
 
 
 def _pages(df: DataFrame) -> DataFrame:
@@ -309,21 +312,24 @@ def pagerank_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pagerank_restart(
-    spark: SparkSession, folder: str, workdir: str | None = None, stop_after: int | None = None,
-    out: str | None = None,
+    spark: SparkSession, folder: str, workdir: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """``(page, rank)`` after 15 rank-conserving rounds that survive being stopped.
 
-    Every round is committed as a snapshot ``round=k`` under ``workdir``; a call with the same
-    ``workdir`` resumes from the latest complete one. ``stop_after`` limits the rounds done by
-    this call (returning the partial ranks); calling again finishes the run.
+    Every round is committed as a snapshot under ``workdir``; a call with the same ``workdir``
+    resumes from the latest complete one, also in a session with other partition counts.
+    ``stop_after`` limits the rounds done by this call (returning the partial ranks); calling
+    again finishes the run, and further calls return the finished ranks.
     """
     workdir = workdir or fresh_dir(spark, "pagerank_restart")
+    final = storage.finished_attempt(spark, f"{workdir}/final")
+    if final:
+        return _pages(load_ranks(spark, final))
     g = load_graph(spark, folder, f"{workdir}/graph")
     run = PR.pagerank(g, DAMPING, ROUNDS, workdir=f"{workdir}/ranks", resume=True, max_rounds_this_run=stop_after)
     if run.rounds < ROUNDS:
         return _pages(run.ranks)
-    return _pages(_write_ranks(run, out or f"{workdir}/final"))
+    return _pages(_write_ranks(run, storage.new_attempt(f"{workdir}/final")))
 
 
 def pagerank_boosted_snapshot_resume(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -353,3 +359,60 @@ def random_surfer_visits(
     """``(page, visits, share)``: Monte Carlo PageRank estimated by random surfers."""
     g = load_graph(spark, folder)
     return _pages(random_walk_visits(g, walkers, steps, seed, DAMPING))
+
+
+def crawl_islands(spark: SparkSession, folder: str) -> DataFrame:
+    """``(page, island, pages)``: the smallest page name and the size of each page's island.
+
+    Pages are on one island when links in either direction connect them.
+    """
+    g = load_graph(spark, folder)
+    islands = connected_components(g.edges)
+    named = g.vertices.select("id").join(islands, "id", "left").select(
+        F.col("id").alias("page"), F.coalesce("component", "id").alias("island")
+    )
+    return named.join(named.groupBy("island").agg(F.count("*").alias("pages")), "island").select("page", "island", "pages")
+
+
+def outlink_dump_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """``(page, line)``: write one text line per page, its name and then the pages it links to."""
+    out = out or fresh_dir(spark, "outlinks")
+    lists = G.out_adjacency(load_graph(spark, folder))
+    lists.select(F.array_join(F.concat(F.array("id"), "targets"), " ").alias("value")).write.text(out)
+    lines = spark.read.text(out)
+    return lines.select(F.substring_index("value", " ", 1).alias("page"), F.col("value").alias("line"))
+
+
+def crawl_rank_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """``(page, status, share, prior_share, growth)``: the present ranks against an earlier crawl's.
+
+    Shares are over the pages of both crawls. Pages of one crawl only are ``new`` or ``gone``.
+    """
+    prior = read_table(spark, folder, "prior_ranks").where("score >= 0 and score < double('Infinity')")
+    now = PR.pagerank(load_graph(spark, folder), DAMPING, ROUNDS).ranks
+    both = now.join(latest_prior_scores(prior).withColumnRenamed("rank", "prior"), "id", "full")
+    kept = both.where("rank is not null and prior is not null").agg(F.sum("rank").alias("ranks"), F.sum("prior").alias("priors")).first()
+    status = F.when(F.col("prior").isNull(), "new").when(F.col("rank").isNull(), "gone").otherwise("kept")
+    in_both = F.col("status") == "kept"
+    share = lambda value, total: F.when(in_both, F.try_divide(F.col(value), F.lit(total).cast("double")))
+    return (
+        both.withColumn("status", status)
+        .select(F.col("id").alias("page"), "status", share("rank", kept["ranks"]).alias("share"), share("prior", kept["priors"]).alias("prior_share"))
+        .withColumn("growth", F.try_divide("share", "prior_share"))
+    )
+
+
+def link_folder_rank(spark: SparkSession, path: str) -> DataFrame:
+    """``(id, page, rank)`` of the pages in a folder of plain link text files.
+
+    Files count in the order of their names. ``id`` numbers the pages from 0 as they first occur.
+    The numbers of pages and edges and the rank total are logged.
+    """
+    workdir = fresh_dir(spark, "link_folder")
+    g = read_inlinks(spread(read_ordered_lines(spark, path)), "line", "line_no")
+    g.vertices.write.parquet(f"{workdir}/vertices")
+    g = Graph(spark.read.parquet(f"{workdir}/vertices"), g.edges)
+    run = PR.pagerank(g, DAMPING, ROUNDS)
+    log.info("%d vertices, %d edges, rank total %.12f", run.vertices, run.edges, run.total)
+    ids = dense_index(g.vertices.select("id", "first_line", "first_pos"), [F.col("first_line"), F.col("first_pos")], name="vid")
+    return ids.join(run.ranks, "id").select(F.col("vid").alias("id"), F.col("id").alias("page"), "rank")

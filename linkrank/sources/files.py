@@ -40,3 +40,13 @@ def from_values(spark: SparkSession, rows: list, schema: str, partitions: int |
     """Distribute a small local collection as a DataFrame, optionally over ``partitions`` partitions."""
     df = spark.createDataFrame(rows, schema)
     return df.repartition(partitions) if partitions else df
+
+
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, line)`` of text files, where ``line_no`` orders lines by file name and position.
+
+    It is a struct of the file, the offset of the part of the file that a task reads, and the
+    line's place in that part, so no line has to move to be numbered.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("nth"))
+    return spark.read.text(path).select(place.alias("line_no"), F.col("value").alias("line"))

@@ -12,7 +12,7 @@ import duckdb
 SQL_DIR = Path(__file__).resolve().parent.parent / "linkrank" / "plans" / "sql"
 TABLES = [
     "inlink_lines", "prior_ranks", "adjacency_rows", "text_lines", "number_lines",
-    "book_days", "stock_counts", "shelf_names", "cell_puts",
+    "book_days", "stock_counts", "shelf_names", "cell_puts", "customer",
 ]
 
 

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from helpers import EDGE_CASES, inlink_graph
+from helpers import EDGE_CASES, edge_graph, inlink_graph
+from linkrank.operators import pagerank
 from linkrank.operators.walks import random_walk_visits
 from linkrank.plans import books, matrices, ranking, texts
 from linkrank.streaming import jobs as streaming
@@ -148,6 +149,30 @@ def test_stopped_pagerank_resumes_to_unbroken_run(spark, data_root, tmp_path):
     assert max(abs(resumed[k] - unbroken[k]) for k in unbroken) < 1e-15
 
 
+@pytest.mark.parametrize("later", [3, 16])
+def test_restart_with_other_partition_counts(spark, data_root, tmp_path, later):
+    folder, workdir = f"{data_root}/sf0.001", str(tmp_path / "restart")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    unbroken = {r["page"]: r["rank"] for r in ranking.pagerank(spark, folder).collect()}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        ranking.pagerank_restart(spark, folder, workdir=workdir, stop_after=4)
+        spark.conf.set("spark.sql.shuffle.partitions", later)
+        for _ in range(2):  # a finished run can be asked again
+            ranks = {r["page"]: r["rank"] for r in ranking.pagerank_restart(spark, folder, workdir=workdir).collect()}
+            assert ranks.keys() == unbroken.keys()
+            assert max(abs(ranks[k] - unbroken[k]) for k in unbroken) < 1e-15
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_resuming_with_other_settings_is_refused(spark, tmp_path):
+    g = edge_graph(spark, [(1, 2), (2, 3), (3, 1)])
+    pagerank.pagerank(g, workdir=str(tmp_path / "run"), resume=True, max_rounds_this_run=2)
+    with pytest.raises(ValueError):
+        pagerank.pagerank(g, damping=0.5, workdir=str(tmp_path / "run"), resume=True)
+
+
 def test_for_each_row_visits_every_row(spark, data_root):
     folder = f"{data_root}/sf0.001"
     n = pq.read_table(f"{folder}/text_lines.parquet").num_rows
