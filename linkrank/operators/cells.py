@@ -30,11 +30,11 @@ def invalid_reason(column_name: Column) -> Column:
     )
 
 
-def split_puts(puts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_puts(puts: DataFrame, distinct: bool = True) -> tuple[DataFrame, DataFrame]:
     """``(versions, quarantine)`` of raw puts ``(row_key, column_name, ts, value)``.
 
     ``versions`` are the distinct valid ``(row_key, family, qualifier, ts, value)``; exact
-    repeated puts are one version. ``quarantine`` keeps every invalid put with its ``reason``.
+    repeated puts are one version, unless ``distinct`` is off. ``quarantine`` keeps every invalid put with its ``reason``.
     """
     tagged = puts.withColumn("reason", invalid_reason(F.col("column_name")))
     bad = tagged.where(F.col("reason").isNotNull()).select("row_key", "column_name", "ts", "value", "reason")
@@ -45,7 +45,7 @@ def split_puts(puts: DataFrame) -> tuple[DataFrame, DataFrame]:
         "ts",
         "value",
     )
-    return good.distinct(), bad
+    return good.distinct() if distinct else good, bad
 
 
 def not_stored(versions: DataFrame, stored: DataFrame) -> DataFrame:

@@ -38,22 +38,6 @@ def project(df: DataFrame, **exprs: Column) -> DataFrame:
     return df.select(*[_col(e).alias(name) for name, e in exprs.items()])
 
 
-def to_pairs(df: DataFrame, key: Column | str, value: Column | object = 1) -> DataFrame:
-    """``(key, value)`` pairs, ``value`` defaulting to the constant 1."""
-    v = value if isinstance(value, Column) else F.lit(value)
-    return df.select(_col(key).alias("key"), v.alias("value"))
-
-
-def flat_map(df: DataFrame, array_expr: Column, name: str = "value") -> DataFrame:
-    """Zero or more rows per input row: one per element of ``array_expr``."""
-    return df.select(F.explode(array_expr).alias(name))
-
-
-def map_values(df: DataFrame, expr: Column) -> DataFrame:
-    """Replace ``value`` by ``expr`` and keep ``key``."""
-    return df.select("key", expr.alias("value"))
-
-
 def keys(df: DataFrame, key: str = "key") -> DataFrame:
     """Every key, repeats and nulls kept."""
     return df.select(key)
@@ -218,8 +202,3 @@ def ranked_positions(df: DataFrame, order_by: list[Column], start: int = 1, name
 def for_each(df: DataFrame, fn: Callable) -> None:
     """Run ``fn(row)`` once for every row, on the executors."""
     df.foreach(fn)
-
-
-def collect_rows(df: DataFrame) -> list:
-    """Return all rows to the caller; only for results known to be small."""
-    return df.collect()

@@ -6,9 +6,8 @@ aggregates (per row, then per matrix), so no matrix is ever gathered for validat
 
 Ranking runs every valid matrix in one grouped pandas task per matrix (``applyInPandas``):
 each matrix is an independent problem of ``n`` vertices and at most ``n * n`` edges, and a
-power iteration on it is a few vector operations per round. Matrices larger than
-``max_local`` vertices are not gathered into one task; each is ranked by the distributed
-PageRank loop instead.
+power iteration on it is a few vector operations per round. A task receives the links of one
+matrix, not its cells.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
-from linkrank.operators.pagerank import pagerank_converged, teleport
+from linkrank.operators.pagerank import teleport
 
 REASONS = ["missing_row", "conflicting_rows", "null_row", "wrong_length", "bad_cell"]
 RANK_SCHEMA = "matrix_id bigint, vertex bigint, rank double"
@@ -96,11 +95,9 @@ def power_iteration_fn(damping: float, tol: float, max_rounds: int):
     """
     jump_share = teleport(damping)
 
-    def power_iteration(cells: np.ndarray) -> np.ndarray:
+    def power_iteration(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
         import numpy as np
 
-        n = cells.shape[0]
-        src, dst = np.nonzero(cells == 1)
         out = np.bincount(src, minlength=n).astype(float)
         dangling = out == 0
         r = np.full(n, 1.0 / n)
@@ -118,39 +115,22 @@ def power_iteration_fn(damping: float, tol: float, max_rounds: int):
     return power_iteration
 
 
-def pagerank_matrices(
-    rows: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000, max_local: int = 2048
-) -> DataFrame:
+def pagerank_matrices(rows: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
     """``(matrix_id, vertex, rank)`` for every valid matrix, each ranked to convergence."""
-    valid = valid_rows(rows)
     solve = power_iteration_fn(damping, tol, max_rounds)
 
     def rank_one(pdf: pd.DataFrame) -> pd.DataFrame:
         import numpy as np
         import pandas as pd
 
-        pdf = pdf.sort_values("row_id")
-        r = solve(np.stack(pdf["cells"].to_numpy()))
-        return pd.DataFrame({"matrix_id": pdf["matrix_id"].to_numpy(), "vertex": pdf["row_id"].to_numpy(), "rank": r})
+        n = len(pdf)
+        src = np.repeat(pdf["row_id"].to_numpy(), [len(t) for t in pdf["targets"]])
+        ranks = solve(src, np.concatenate(pdf["targets"].to_numpy()).astype(np.int64), n)
+        return pd.DataFrame({"matrix_id": pdf["matrix_id"].iloc[0], "vertex": np.arange(n), "rank": ranks})
 
-    small = valid.where(F.col("n") <= max_local).select("matrix_id", "row_id", "cells")
-    ranked = small.groupBy("matrix_id").applyInPandas(rank_one, RANK_SCHEMA)
-    large_ids = [r["matrix_id"] for r in valid.where(F.col("n") > max_local).select("matrix_id").distinct().collect()]
-    for mid in large_ids:
-        ranked = ranked.unionByName(_rank_large(rows, mid, damping, tol, max_rounds))
-    return ranked
-
-
-def _rank_large(rows: DataFrame, matrix_id: int, damping: float, tol: float, max_rounds: int) -> DataFrame:
-    one = valid_rows(rows.where(F.col("matrix_id") == matrix_id))
-    vertices = one.select(F.col("row_id").cast("string").alias("id"))
-    edges = matrix_edges(rows.where(F.col("matrix_id") == matrix_id)).select(
-        F.col("src").cast("string").alias("src"), F.col("dst").cast("string").alias("dst")
-    )
-    run = pagerank_converged(Graph(vertices, edges), damping, tol, max_rounds)
-    return run.ranks.select(
-        F.lit(matrix_id).cast("bigint").alias("matrix_id"), F.col("id").cast("bigint").alias("vertex"), "rank"
-    )
+    linked = F.filter(F.transform("cells", lambda x, i: F.when(x == 1, i)), lambda i: i.isNotNull())
+    links = valid_rows(rows).select("matrix_id", "row_id", linked.alias("targets"))
+    return links.groupBy("matrix_id").applyInPandas(rank_one, RANK_SCHEMA)
 
 
 def graph_from_matrix(rows: DataFrame) -> Graph:

@@ -5,10 +5,10 @@ aggregates, its state) in a checkpoint folder, and is run with ``availableNow``:
 everything that has arrived and stops. Restarting with the same ``workdir`` resumes after the
 last committed batch, so no row is lost or counted twice.
 
-Running aggregates emit, per batch, only the keys whose value changed (``update`` mode). Each
-batch's rows are written to their own folder ``batch=<id>``, overwritten if the batch is
-replayed after a failure, so the write is idempotent. The current table is the newest row per
-key across batches; nothing is ever rewritten in full.
+Running aggregates emit, per batch, only the keys whose value changed (``update`` mode), written
+to a folder of the batch. Every few batches they are merged into a new base table, so the current
+table is always one base and a bounded number of later batches. A replayed batch writes a folder
+of its own with the same rows, of which one finished folder is read.
 """
 
 from __future__ import annotations
@@ -47,23 +47,41 @@ def _run(writer) -> None:
         raise query.exception()
 
 
-def upsert_batches(path: str):
-    """A ``foreachBatch`` function writing each batch's changed rows to ``path/batch=<id>``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write
+def _current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The last finished base table and one finished folder of every batch after it."""
+    found: dict[tuple[int, bool], str] = {}
+    for name in storage.list_dirs(spark, path):
+        kind, _, rest = name.partition("=")
+        if kind in ("batch", "base") and storage.is_committed(spark, f"{path}/{name}"):
+            found[int(rest.split(".")[0]), kind == "base"] = f"{path}/{name}"
+    base = max((k for k, is_base in found if is_base), default=-1)
+    return [folder for (k, is_base), folder in sorted(found.items()) if k > base or (k == base and is_base)]
 
 
 def read_upserts(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """The newest row per key across the batch folders written by :func:`upsert_batches`."""
-    rows = spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    values = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
+    """The newest row per key of a table written by :func:`upsert_batches`."""
+    folders = _current_folders(spark, path)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*folders)
+    values = [c for c in rows.columns if c not in keys]
+    batch = F.regexp_extract("_metadata.file_path", "/ba(?:tch|se)=([0-9]+)[.]", 1).cast("bigint")
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), batch).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def upsert_batches(path: str, schema: str, keys: list[str], merge_every: int = 8):
+    """A ``foreachBatch`` function storing changed rows, merged after every ``merge_every`` batches."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(storage.new_attempt(f"{path}/batch={batch_id}"))
+        if (batch_id + 1) % merge_every == 0:
+            spark = batch.sparkSession
+            read_upserts(spark, path, schema, keys).write.parquet(storage.new_attempt(f"{path}/base={batch_id}"))
+
+    return write
+
+
 def _running_totals(
     spark: SparkSession, stream: DataFrame, workdir: str, schema: str, keys: list[str]
 ) -> DataFrame:
@@ -71,7 +89,7 @@ def _running_totals(
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{workdir}/checkpoint")
-        .foreachBatch(upsert_batches(table))
+        .foreachBatch(upsert_batches(table, schema, keys))
     )
     _run(writer)
     return read_upserts(spark, table, schema, keys)
@@ -127,7 +145,7 @@ def streaming_latest_cells(
     """
     workdir = workdir or fresh_dir(spark, "stream_cells")
     puts = read_stream(spark, folder, "cell_puts", files_per_batch)
-    good, bad = C.split_puts(puts)
+    good, bad = C.split_puts(puts, distinct=False)  # a maximum needs no memory of repeated puts
     quarantine = (
         bad.writeStream.format("parquet")
         .option("checkpointLocation", f"{workdir}/quarantine_checkpoint")

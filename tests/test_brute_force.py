@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import EDGE_CASES, edge_graph, inlink_graph
 from linkrank.operators import pagerank
+from linkrank.operators.matrix import pagerank_matrices
 from linkrank.operators.walks import random_walk_visits
-from linkrank.plans import books, matrices, ranking, texts
+from linkrank.plans import books, cells, matrices, ranking, texts
 from linkrank.streaming import jobs as streaming
 
 
@@ -197,6 +199,32 @@ def test_streaming_upserts_survive_a_restart(spark, data_root, tmp_path):
     assert t1 == {r["title"]: r["total_copies"] for r in books.copies_by_title(spark, folder).collect()}
 
 
+def test_a_large_matrix_is_ranked_like_any_other(spark):
+    n = 2100
+    cells = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda j: ((j == 0) | (j == (F.col("id") + 1) % n)).cast("int"))
+    rows = spark.range(n).select(F.lit(5).cast("bigint").alias("matrix_id"), F.col("id").alias("row_id"), cells.alias("cells"))
+    ranks = {r["vertex"]: r["rank"] for r in pagerank_matrices(rows).collect()}
+    edges = np.array([(i, j) for i in range(n) for j in {0, (i + 1) % n}])
+    wanted = conserving_iterates(n, edges, 200)[-1]
+    assert len(ranks) == n and max(abs(ranks[i] - wanted[i]) for i in range(n)) < 1e-11
+
+
+def test_new_files_between_runs_of_a_stream(spark, data_root, tmp_path):
+    folder, src = tmp_path / "arriving", f"{data_root}/odd"
+    for table in ("text_lines", "cell_puts"):
+        parts = spark.read.parquet(f"{src}/{table}.parquet").randomSplit([0.5, 0.5], seed=1)
+        for part in parts:
+            part.repartition(5).write.mode("append").parquet(f"{folder}/{table}.parquet")
+            if table == "text_lines":
+                words = streaming.streaming_word_count(spark, str(folder), str(tmp_path / "w"), files_per_batch=1)
+            else:
+                latest = streaming.streaming_latest_cells(spark, str(folder), str(tmp_path / "c"), files_per_batch=1)
+    assert sorted(map(tuple, words.collect())) == sorted(map(tuple, texts.word_count_job(spark, src).collect()))
+    assert set(map(tuple, latest.collect())) == set(map(tuple, cells.latest_cells(spark, src).collect()))
+    # Ten batches were merged after the eighth; only what is current is read.
+    assert len(streaming._current_folders(spark, str(tmp_path / "w" / "table"))) <= 8
+
+
 def test_streams_over_many_batches_equal_batch_jobs(spark, data_root, tmp_path):
     src = f"{data_root}/odd"
     folder = str(tmp_path / "arriving")

@@ -103,11 +103,11 @@ def test_restart_from_snapshots(spark, edge_cases, tmp_path):
 
 def test_matrix4_power_iteration():
     m = np.array([[0, 0, 1, 1], [0, 0, 1, 1], [1, 1, 0, 0], [0, 1, 1, 0]])
-    r1 = power_iteration_fn(0.85, 0.0, 1)(m)
+    r1 = power_iteration_fn(0.85, 0.0, 1)(*np.nonzero(m), 4)
     assert np.allclose(r1, [0.14375, 0.25, 0.35625, 0.25], atol=TOL)
-    r15 = power_iteration_fn(0.85, 0.0, 15)(m)
+    r15 = power_iteration_fn(0.85, 0.0, 15)(*np.nonzero(m), 4)
     assert np.allclose(r15, [0.175438397723, 0.272234689324, 0.324561602277, 0.227765310676], atol=TOL)
-    r = power_iteration_fn(0.85, 1e-12, 1000)(m)
+    r = power_iteration_fn(0.85, 1e-12, 1000)(*np.nonzero(m), 4)
     assert np.allclose(r, [0.175438596491, 0.272237611573, 0.324561403509, 0.227762388427], atol=1e-11)
 
 
