@@ -50,7 +50,10 @@ DROP = "drop"
 
 @dataclass
 class RankRun:
-    """The outcome of a PageRank run; ``ranks`` has columns ``id`` and ``rank``."""
+    """The outcome of a PageRank run; ``ranks`` has columns ``id`` and ``rank``.
+
+    ``state_table`` names the catalog table of the last round if snapshots are kept.
+    """
 
     ranks: DataFrame
     rounds: int
@@ -320,8 +323,12 @@ def run_pagerank(
         links.release()
     if last["total"] is None:
         last["total"] = float(state.agg(F.sum("rank")).collect()[0][0] or 0.0)
+    table = _table_name(path) if path else ""
+    if table and not keep_snapshots:  # the ranks are read from their files
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        state, table = spark.read.schema(STATE_SCHEMA).parquet(path), ""
     ranks = state.select("id", "rank")
-    return RankRun(ranks, k, n, e, z, float(last["total"]), last["l1"], trace, workdir, _table_name(path) if path else "")
+    return RankRun(ranks, k, n, e, z, float(last["total"]), last["l1"], trace, workdir, table)
 
 
 def pagerank(g: Graph, damping: float = 0.85, iterations: int = 15, **kw) -> RankRun:

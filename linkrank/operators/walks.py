@@ -34,9 +34,13 @@ def uniform(seed: int, walker: Column, step: int, purpose: str) -> Column:
     return h.bitwiseAND(F.lit(_MANTISSA)).cast("double") / float(1 << 53)
 
 
+def _table_name(path: str) -> str:
+    return "linkrank_walk_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
+
+
 def _bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
     """Commit ``df`` to ``path`` as a table bucketed on ``key``, one file per bucket."""
-    name = "linkrank_walk_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
+    name = _table_name(path)
     df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
 
@@ -98,8 +102,13 @@ def random_walk_visits(
         if before:
             storage.remove(spark, before)
         before = path
+    names = spark.read.schema(vtab.schema).parquet(f"{workdir}/vertices").select("vid", "id")
+    for table in ("vertices", "edges"):
+        spark.sql(f"DROP TABLE IF EXISTS {_table_name(f'{workdir}/{table}')}")
+    for unread in (f"{workdir}/edges", before):
+        storage.remove(spark, unread)
     visits = spark.read.parquet(f"{workdir}/visits").groupBy("vid").agg(F.sum("count").alias("visits"))
     total = float(w) * steps
-    return visits.join(vtab.select("vid", "id"), "vid").select(
+    return visits.join(names, "vid").select(
         "id", "visits", (F.col("visits") / F.lit(total)).alias("share")
     )

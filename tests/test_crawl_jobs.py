@@ -7,6 +7,7 @@ import pytest
 from helpers import inlink_frame
 from linkrank.operators.components import connected_components
 from linkrank.operators.graph import Graph
+from linkrank.operators.walks import random_walk_visits
 from linkrank.plans import cells, ranking
 from linkrank.sources.inlinks import read_inlinks
 from test_brute_force import python_graph
@@ -104,7 +105,12 @@ def test_repeated_loads_add_no_version(spark, folder, tmp_path):
     assert set(map(tuple, stored.collect())) == set(map(tuple, cells.scan_rows(spark, folder).collect()))
 
 
-def test_finished_runs_leave_no_edge_tables(spark, folder, tmp_path):
-    graph = ranking.load_graph(spark, folder, str(tmp_path))
-    ranking.PR.pagerank(graph, workdir=str(tmp_path / "run"), iterations=2)
-    assert not list((tmp_path / "run").glob("links*/*"))
+def test_finished_runs_leave_no_tables(spark, tiny, tmp_path):
+    before = {t.name for t in spark.catalog.listTables()}
+    graph = ranking.load_graph(spark, tiny, str(tmp_path))
+    run = ranking.PR.pagerank(graph, workdir=str(tmp_path / "run"), iterations=2)
+    visits = random_walk_visits(graph, 500, 2, workdir=str(tmp_path / "walk"))
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert not list((tmp_path / "run").glob("links*/*")) and not list((tmp_path / "walk").glob("edges/*"))
+    assert run.ranks.count() == graph.vertices.count()
+    assert sum(r["visits"] for r in visits.collect()) == 1000
