@@ -14,6 +14,7 @@ def run_stages(spark, docs, folder, until=None):
 
 
 def test_odd_rows_pass_every_stage(spark, tmp_path):
+    # Texts and the token are made up for this test.
     story = "The quick brown fox jumps over the lazy dog while twelve curious children watch from the old wooden bridge. " * 3
     rows = [
         (1, story, "en"), (2, story, "en"), (2, story, "en"), (None, story, None), (3, "", "en"), (4, None, "fr"), (5, "12 34 !", None),
