@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -105,7 +107,9 @@ def find_secrets(text: str | None) -> list[Span]:
     if not text:
         return []
     base = base_spans(text)
-    more = [s for s in entropy_spans(text) if not any(s.start < b.end and b.start < s.end for b in base)]
+    starts = [b.start for b in base]
+    reach = [0, *accumulate((b.end for b in base), max)]  # how far the first i matches extend
+    more = [s for s in entropy_spans(text) if reach[bisect_left(starts, s.end)] <= s.start]
     return sorted(base + more, key=lambda s: s.start) if more else base
 
 

@@ -102,6 +102,17 @@ def test_case_is_ascii_only_and_overlaps_count_per_kind():
     assert credentials.redact(token) == "[SECRET]"
 
 
+def test_entropy_spans_give_way_to_fixed_patterns_wherever_they_overlap():
+    draw = random.Random(3)
+    # Made-up keys of random characters, some of them assigned to a name.
+    key = lambda: "".join(draw.choices("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789", k=draw.randint(8, 60)))
+    text = "".join(draw.choice(["token=", "secret: ", "", "", "AKIA"]) + key() + draw.choice([" ", ".", "="]) for _ in range(3000))
+    base, more = credentials.base_spans(text), credentials.entropy_spans(text)
+    free = [s for s in more if all(b.end <= s.start or s.end <= b.start for b in base)]
+    assert 0 < len(free) < len(more)
+    assert credentials.find_secrets(text) == sorted(base + free, key=lambda s: s.start)
+
+
 def test_entropy_windows_equal_a_direct_count():
     draw = random.Random(2)
     run = "aaaaaaaaaaaaaaaaaaaaaaaa" + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789ABCDEF", k=40)) + "b" * 30
