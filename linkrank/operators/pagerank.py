@@ -30,6 +30,8 @@ from __future__ import annotations
 import logging
 import math
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -76,7 +78,7 @@ def teleport(damping: float) -> float:
     return float(Decimal(1) - Decimal(repr(damping)))
 
 
-class _Links:
+class EdgeTables:
     """The edge tables cached for the loop, split by the out-degree of their source.
 
     A source with at most ``bucket`` out-edges is light: its edges are hash-partitioned on the
@@ -120,6 +122,19 @@ def _degree_stats(deg: DataFrame) -> dict:
     return {k: int(row[k]) for k in ("vertices", "dangling", "edges")}
 
 
+@contextmanager
+def edge_tables(g: Graph) -> Iterator[EdgeTables]:
+    """Store the edges of ``g`` once for several runs, which take them as ``links``."""
+    spark = g.vertices.sparkSession
+    deg = with_out_degree(g)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = EdgeTables(g, deg, _degree_stats(deg)["edges"], partitions, fresh_dir(spark, "links"))
+    try:
+        yield links
+    finally:
+        links.release()
+
+
 def _check_settings(spark: SparkSession, workdir: str, settings: dict) -> None:
     """Store the settings of a new run; refuse to go on with a run that has others."""
     stored = storage.finished_attempt(spark, f"{workdir}/settings")
@@ -166,7 +181,7 @@ def _mass(state: DataFrame) -> float:
 
 
 def _step(
-    links: _Links,
+    links: EdgeTables,
     state: DataFrame,
     n: int,
     damping: float,
@@ -262,6 +277,7 @@ def run_pagerank(
     keep_snapshots: bool = False,
     max_rounds_this_run: int | None = None,
     partitions: int | None = None,
+    links: EdgeTables | None = None,
 ) -> RankRun:
     """Run up to ``iterations`` rounds; stop early after the first round with L1 change < ``tol``.
 
@@ -269,12 +285,15 @@ def run_pagerank(
     per round. With ``resume=True`` the run continues from the latest complete snapshot found
     there, so a stopped job ends with the ranks of an unbroken run, whatever the partition
     counts of its sessions; another damping or dangling rule than the stored run's is an error.
-    ``max_rounds_this_run`` bounds the rounds
-    done by this call (a time-boxed run); call again with ``resume=True`` to go on. Unless
-    ``keep_snapshots`` is set, each snapshot is deleted once the next one is committed.
+    ``max_rounds_this_run`` bounds the rounds done by this call (a time-boxed run); call again
+    with ``resume=True`` to go on. Unless ``keep_snapshots`` is set, each snapshot is deleted once
+    the next one is committed. ``links`` are edge tables of the same graph, see ``edge_tables``;
+    without them the run stores its own and deletes them at the end.
     """
     spark = g.vertices.sparkSession
     workdir = workdir or fresh_dir(spark, "pagerank")
+    if links is not None:
+        partitions = links.partitions
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if resume:
         _check_settings(spark, workdir, {"damping": damping, "dangling": dangling})
@@ -299,7 +318,9 @@ def run_pagerank(
         mass = _mass(state) if rank0 is None else z * rank0
         k0 = 0
 
-    links = _Links(g, deg, e, partitions, storage.new_attempt(f"{workdir}/links"))
+    own = None
+    if links is None:
+        links = own = EdgeTables(g, deg, e, partitions, storage.new_attempt(f"{workdir}/links"))
     trace: list[tuple[int, float]] = []
     last: dict = {"l1": None, "total": None}
     k, path = k0, ""
@@ -320,7 +341,8 @@ def run_pagerank(
             if tol is not None and last["l1"] < tol:
                 break
     finally:
-        links.release()
+        if own:
+            own.release()
     if last["total"] is None:
         last["total"] = float(state.agg(F.sum("rank")).collect()[0][0] or 0.0)
     table = _table_name(path) if path else ""

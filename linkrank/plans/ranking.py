@@ -276,16 +276,19 @@ def rank_percentages(spark: SparkSession, folder: str) -> DataFrame:
 def rank_total(spark: SparkSession, folder: str) -> DataFrame:
     """``(variant, total)``: the rank mass after 15 rounds of each rule."""
     g = load_graph(spark, folder)
-    conserve = PR.rank_total(PR.pagerank(g, DAMPING, ROUNDS).ranks).select(F.lit("conserve").alias("variant"), "total")
-    drop = PR.rank_total(PR.pagerank_drop(g, DAMPING, ROUNDS).ranks).select(F.lit("drop").alias("variant"), "total")
-    return conserve.unionByName(drop)
+    with PR.edge_tables(g) as links:
+        conserve = PR.pagerank(g, DAMPING, ROUNDS, links=links).ranks
+        drop = PR.pagerank_drop(g, DAMPING, ROUNDS, links=links).ranks
+    totals = [PR.rank_total(r).select(F.lit(v).alias("variant"), "total") for v, r in (("conserve", conserve), ("drop", drop))]
+    return totals[0].unionByName(totals[1])
 
 
 def pagerank_variants_compare(spark: SparkSession, folder: str) -> DataFrame:
     """``(page, rank_conserve, rank_drop, diff)``; the drop columns are null for lost pages."""
     g = load_graph(spark, folder)
-    conserve = PR.pagerank(g, DAMPING, ROUNDS).ranks.withColumnRenamed("rank", "rank_conserve")
-    drop = PR.pagerank_drop(g, DAMPING, ROUNDS).ranks.withColumnRenamed("rank", "rank_drop")
+    with PR.edge_tables(g) as links:
+        conserve = PR.pagerank(g, DAMPING, ROUNDS, links=links).ranks.withColumnRenamed("rank", "rank_conserve")
+        drop = PR.pagerank_drop(g, DAMPING, ROUNDS, links=links).ranks.withColumnRenamed("rank", "rank_drop")
     both = conserve.join(drop, "id", "left")
     return both.select(
         F.col("id").alias("page"), "rank_conserve", "rank_drop",
@@ -341,13 +344,14 @@ def pagerank_boosted_snapshot_resume(spark: SparkSession, folder: str, out: str
     """
     out = out or fresh_dir(spark, "boosted_snapshot")
     g = load_graph(spark, folder)
-    run = PR.pagerank_boosted(g, DAMPING, ROUNDS)
-    save_ranks(run.ranks, f"{out}/snapshot")
-    snap = load_ranks(spark, f"{out}/snapshot")
+    with PR.edge_tables(g) as links:
+        run = PR.pagerank_boosted(g, DAMPING, ROUNDS, links=links)
+        save_ranks(run.ranks, f"{out}/snapshot")
+        snap = load_ranks(spark, f"{out}/snapshot")
+        nxt = PR.pagerank_resume(g, snap, DAMPING, 1, dangling=PR.DROP, links=links).ranks.withColumnRenamed("rank", "rank_16")
     for row in _first_seen_top(g, snap, 5).collect():
         log.info("round %d top: %d %s %.12f", ROUNDS, row["position"], row["page"], row["rank"])
     log.info("rank data partitions: %d", snap.rdd.getNumPartitions())
-    nxt = PR.pagerank_resume(g, snap, DAMPING, 1, dangling=PR.DROP).ranks.withColumnRenamed("rank", "rank_16")
     return snap.withColumnRenamed("rank", "rank_15").join(nxt, "id", "left").select(
         F.col("id").alias("page"), "rank_15", "rank_16"
     )

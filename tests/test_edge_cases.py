@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from helpers import as_dict, edge_graph, inlink_frame, inlink_graph
+from helpers import EDGE_CASES, as_dict, edge_graph, inlink_frame, inlink_graph
 from linkrank.operators import pagerank as PR
 from linkrank.operators.graph import dangling_mass, initial_ranks
 from linkrank.operators.matrix import matrix_faults, pagerank_matrices
@@ -14,6 +14,8 @@ def test_empty_graph_gives_empty_results(spark):
     g = inlink_graph(spark, ["", "   ", "\t"])
     assert PR.pagerank(g).ranks.count() == 0
     assert PR.pagerank_drop(g).ranks.count() == 0
+    with PR.edge_tables(g) as links:
+        assert PR.pagerank(g, links=links).ranks.count() == 0
     assert initial_ranks(g).count() == 0
     row = dangling_mass(g).collect()[0]
     assert (row["dangling"], row["mass"], row["per_vertex"]) == (0, 0.0, 0.0)
@@ -21,6 +23,15 @@ def test_empty_graph_gives_empty_results(spark):
     assert (audit["lines"], audit["blank_lines"], audit["vertices"], audit["edges"]) == (3, 3, 0, 0)
 
 
+def test_runs_that_share_edge_tables_rank_as_on_their_own(spark):
+    g = inlink_graph(spark, EDGE_CASES)
+    with PR.edge_tables(g) as links:
+        shared = [PR.pagerank(g, iterations=2, links=links).ranks, PR.pagerank_drop(g, iterations=2, links=links).ranks]
+    alone = [PR.pagerank(g, iterations=2).ranks, PR.pagerank_drop(g, iterations=2).ranks]
+    for a, b in zip(shared, alone):
+        assert as_dict(a) == pytest.approx(as_dict(b), abs=1e-15)
+
+
 def test_boost_without_dangling_vertices_is_uniform(spark):
     g = edge_graph(spark, [("a", "b"), ("b", "a")])
     assert {round(v, 15) for v in as_dict(initial_ranks(g), "id", "boosted").values()} == {0.5}

@@ -16,7 +16,7 @@ def test_round_plan_has_one_shuffle(spark, tmp_path):
     g = inlink_graph(spark, EDGE_CASES * 50)
     run = PR.pagerank(g, iterations=1, keep_snapshots=True, workdir=str(tmp_path / "run"))
     deg = with_out_degree(g)
-    links = PR._Links(g, deg, run.edges, 4, str(tmp_path / "run" / "links"))
+    links = PR.EdgeTables(g, deg, run.edges, 4, str(tmp_path / "run" / "links"))
     state = spark.table(run.state_table)
     step = PR._step(links, state, run.vertices, 0.85, 0.0, PR.REDISTRIBUTE)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
