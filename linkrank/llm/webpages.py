@@ -1,8 +1,9 @@
 """Main-text extraction that learns where each host keeps its articles.
 
-Every page names the container that holds most of its text, as a path of tags and classes with
-numbers generalised. The pages of a host vote, and the winning path is extracted from all of
-them, so a page with a long sidebar or a short article follows its siblings.
+Every page names the innermost container that holds all of its own text, as a path of tags and
+classes with numbers generalised. The pages of a host vote, and the winning path is extracted
+wherever nothing but boilerplate lies outside it, so a page with a long sidebar beside a short
+article follows its siblings. Other pages use their own container.
 """
 
 from __future__ import annotations
@@ -25,16 +26,19 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 _CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "ul", "ol", "dl", "center"}
 # Elements that never hold main text.
-_APART = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "svg", "math", "object"}
+_NEVER = {"nav", "footer", "menu", "dialog", "button", "select", "svg", "math", "object"}
+# Elements that seldom do: some sites wrap a complete page in a form.
+_APART = _NEVER | {"head", "header", "aside", "form"}
 # Elements that end a block of text; others are inline and add nothing, not even a space.
 _BLOCKS = _CONTAINERS | _APART | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "figure", "figcaption", "hr",
     "th", "thead", "tfoot", "caption", "address", "fieldset", "details", "summary",
 }
+_HEADLINES = {"h1", "h2"}  # text of the page even where they are links
 # Words of a class, id or role that mark menus, adverts, notices and reader comments.
 _APART_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "disclaimer", "discussion", "footer", "header", "masthead", "menu", "modal", "nav",
+    "consent", "cookie", "cookies", "disclaimer", "discussion", "footer", "header", "links", "masthead", "menu", "modal", "nav",
     "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "replies", "respond",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
@@ -44,49 +48,57 @@ _KEPT = {"html", "body", "main", "article"}  # never apart because of a class
 
 
 class Block(NamedTuple):
-    """A paragraph's text, the path of its containers and how much of it is link text."""
+    """A paragraph's text, the path of its containers and how much of it is link text.
+
+    ``marks`` are the tags and names around it that usually stand for boilerplate.
+    """
 
     path: str
     text: str
     linked: int
+    marks: frozenset[str] = frozenset()
+
 
+def _words(name: str) -> list[str]:
+    return re.split(r"[-_\d]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
 
-def _is_apart(tag: str, names: list[str]) -> bool:
-    if tag in _APART:
-        return True
+
+def _marks(tag: str, names: list[str]) -> set[str]:
+    found = {tag} if tag in _APART else set()
     for name in names if tag not in _KEPT else ():
-        words = re.split(r"[-_\d]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
+        words = _words(name)
         if words[0] not in _NEGATIONS and (words[0] in _APART_WORDS or words[-1] in _APART_WORDS):
-            return True
-    return False
+            found.add("." + name)
+    return found
 
 
 def read_blocks(page: str | None) -> list[Block]:
-    """The text blocks of a page in order, without those that are apart from any article."""
+    """The text blocks of a page in order, without those in elements that never hold main text."""
     page = page or ""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, apart
+    stack: list[tuple[str, str, frozenset[str]]] = []  # tag, path, marks
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, in_headline, at = 0, False, False, 0
 
     def flush() -> None:
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                blocks.append(Block(stack[-1][1] if stack else "", text, min(linked, len(text))))
+                _, path, marks = stack[-1] if stack else ("", "", frozenset())
+                blocks.append(Block(path, text, min(linked, len(text)), marks))
             parts.clear()
         linked = 0
 
     while at < len(page):
         tag = _TAG.search(page, at)
         stop = tag.start() if tag else len(page)
-        if stop > at and not (stack and stack[-1][2]):
+        if stop > at and not (stack and stack[-1][2] & _NEVER):
             text = page[at:stop]
             if "&" in text:
                 text = html.unescape(text)
             parts.append(text)
-            if in_link:
+            if in_link and not in_headline:
                 linked += len(text)
         if not tag:
             break
@@ -96,6 +108,8 @@ def read_blocks(page: str | None) -> list[Block]:
         name = tag[2].lower()
         if name == "a":
             in_link = not tag[1]
+        if name in _BLOCKS:
+            in_headline = name in _HEADLINES and not tag[1]
         if name == "br":
             parts.append(" ")
         if name in _BLOCKS:
@@ -114,9 +128,10 @@ def read_blocks(page: str | None) -> list[Block]:
             stack.pop()  # a new block ends an open paragraph
         found = [m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(tag[3])] if tag[3] else []
         names = [word for value in found for word in value.split()]
-        apart = bool(stack and stack[-1][2]) or _is_apart(name, names)
+        around = stack[-1][2] if stack else frozenset()
+        apart = around | _marks(name, names)
         if (name in _CONTAINERS or apart) and not tag[3].endswith("/") and name not in ("br", "hr", "img", "input", "meta", "link"):
-            if apart:
+            if apart != around:
                 flush()
             label = ".".join([name, *sorted({re.sub(r"\d+", "#", word.lower()) for word in names})])
             stack.append((name, f"{stack[-1][1]}/{label}" if stack else label, apart))
@@ -128,26 +143,37 @@ def _inside(path: str, container: str) -> bool:
     return path == container or path.startswith(container + "/")
 
 
-def main_container(blocks: list[Block], share: float = 0.7) -> str | None:
-    """The innermost container with at least ``share`` of the page's text; links count against it."""
-    scores: dict[str, int] = {}
-    for block in blocks:
-        path, score = block.path, len(block.text) - 2 * block.linked
-        while path:
-            scores[path] = scores.get(path, 0) + score
-            path = path.rpartition("/")[0]
-    whole = max(scores.values(), default=0)
-    good = [path for path, score in scores.items() if whole > 0 and score >= share * whole]
-    return max(good, key=lambda path: (path.count("/"), path), default=None)
+def own_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks that are not boilerplate."""
+    return [b for b in blocks if not b.marks]
+
+
+def _unlinked(blocks: list[Block]) -> list[Block]:
+    return [b for b in blocks if 2 * b.linked < len(b.text)]
+
+
+def main_container(blocks: list[Block]) -> str | None:
+    """The innermost container with all text of the page that is neither boilerplate nor links."""
+    paths = [b.path.split("/") for b in _unlinked(own_blocks(blocks))]
+    if not paths:
+        return None
+    low, high = min(paths), max(paths)  # what these two share, all share
+    shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
+    return "/".join(low[:shared]) or None
 
 
 def main_text(page: str | None, container: str | None) -> str:
-    """The text inside ``container``, or inside the page's own main container if it has none."""
+    """The text inside ``container``, or inside the page's own main container if that holds more.
+
+    Marked text outside ``container`` does not count as more.
+    """
     blocks = read_blocks(page)
-    chosen = [b.text for b in blocks if container and _inside(b.path, container)]
-    if not chosen and (own := main_container(blocks)):
-        chosen = [b.text for b in blocks if _inside(b.path, own)]
-    return " ".join(chosen or [b.text for b in blocks])
+    own = own_blocks(blocks)
+    chosen = [b for b in own if container and _inside(b.path, container)]
+    if not chosen or any(not b.marks and not _inside(b.path, container) for b in _unlinked(own)):
+        inner = main_container(blocks)
+        chosen = [b for b in own if inner and _inside(b.path, inner)]
+    return " ".join(b.text for b in chosen or own)
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -186,3 +186,15 @@ def test_hosts_vote_on_the_container(spark):
     frame = spark.createDataFrame(pages, "page_id bigint, url string, html string, container int")
     found = {r["page_id"]: r["text"] for r in webpages.extract_pages(frame).collect()}
     assert found[3] == "Short." and found[4] == found[5] == "" and len(found) == 6
+
+
+def test_headline_and_lead_beside_the_body_are_kept(spark):
+    story = "<p>A sentence of the story.</p>" * 12
+    whole = f"<body><article><h1><a href=/1>Headline</a></h1><p>Lead.</p><div class=body>{story}</div></article><div><a href=/>home</a></div></body>"
+    plain = f"<body><article><div class=body>{story}</div></article></body>"
+    odd = f"<body><article><div class=body>Updated.</div><div class=text>{story}</div></article></body>"
+    pages = [(i, f"http://example.org/{i}", html) for i, html in enumerate([whole, plain, plain, plain, odd])]
+    found = {r["page_id"]: r for r in webpages.extract_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    text = " ".join(["A sentence of the story."] * 12)
+    assert found[0]["container"] == "body/article/div.body"
+    assert [found[i]["text"] for i in (0, 1, 4)] == [f"Headline Lead. {text}", text, f"Updated. {text}"]
