@@ -42,6 +42,7 @@ _APART_WORDS = {
     "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "replies", "respond",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+_REPLIES = {"comment", "comments", "discussion", "replies", "respond"}  # often longer than the article
 _NEGATIONS = {"has", "with", "no", "without", "hide"}
 _FEW_HOSTS = 100_000  # up to so many winning paths are copied to every task
 _KEPT = {"html", "body", "main", "article"}  # never apart because of a class
@@ -144,8 +145,21 @@ def _inside(path: str, container: str) -> bool:
 
 
 def own_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks that are not boilerplate."""
-    return [b for b in blocks if not b.marks]
+    """The blocks that are not boilerplate.
+
+    A mark does not count on a page where most of the unlinked text bears it; marks of reader
+    comments count unless there is no other text.
+    """
+    sizes: dict[str, int] = {}
+    for block in blocks:
+        for mark in block.marks:
+            sizes[mark] = sizes.get(mark, 0) + len(block.text) - block.linked
+    whole = sum(len(b.text) - b.linked for b in blocks)
+    void = {
+        mark for mark, size in sizes.items()
+        if 2 * size > whole and (size == whole or _REPLIES.isdisjoint(_words(mark[1:])))
+    }
+    return [b for b in blocks if b.marks <= void]
 
 
 def _unlinked(blocks: list[Block]) -> list[Block]:

@@ -198,3 +198,15 @@ def test_headline_and_lead_beside_the_body_are_kept(spark):
     text = " ".join(["A sentence of the story."] * 12)
     assert found[0]["container"] == "body/article/div.body"
     assert [found[i]["text"] for i in (0, 1, 4)] == [f"Headline Lead. {text}", text, f"Updated. {text}"]
+
+
+def test_articles_in_containers_named_like_boilerplate():
+    story = "<h2>Title</h2><p>A sentence of the story.</p><p>One more sentence.</p>"
+    text = "Title A sentence of the story. One more sentence."
+    for start, end in [("<div class=page-with-sidebar>", "</div>"), ("<div class='layout-sidebar'>", "</div>"), ("<form action=/x>", "</form>")]:
+        page = f"<body>{start}<nav>menu</nav><div class=ad>buy</div>{story}{end}<footer>end</footer></body>"
+        assert webpages.main_text(page, None) == webpages.main_text(page, webpages.main_container(webpages.read_blocks(page))) == text
+    widgets = "".join(f"<div class='elementor-widget elementor-widget-{kind}'>{part}</div>" for kind, part in [("heading", "<h2>Title</h2>"), ("text", story[14:]), ("nav-menu", "home")])
+    assert webpages.main_text(f"<body>{widgets}</body>", None) == text
+    talk = "<p>Short.</p><div id=comments>" + "<p>Many replies.</p>" * 9 + "</div>"
+    assert webpages.main_text(talk, None) == "Short."
