@@ -7,6 +7,9 @@ follow each other without another known sentence between them. All of it is Data
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,9 +71,11 @@ RULES = [
     ("cc-by-sa-4.0 notice", "CC-BY-SA-4.0", ["cc-by-sa4-notice"]),
 ]
 
-# Sentences end at .!?;: before white space or a comma, and at line ends unless the next line goes
-# on in lower case.
-_SENTENCE_END = r"""(?<=[.!?;:])["')]*[\s,]+|\s*\n(?!\s*[a-z(])"""
+# Sentences end at .!?;: before white space or a comma, and at blank lines unless an address follows.
+_SENTENCE_END = r"""(?<=[.!?;:])["')]*[\s,]+|(?:\n[ \t\r]*+){2,}+(?!https?:)"""
+# What source files put before each line of a comment.
+_COMMENT_MARK = r"(?m)^[ \t]*+(?:/\*+|\*+/?|#+|//+|;+|--+|%+|<!--|>+|dnl\b|(?i:rem)\b)"
+_SHORT = 14  # words of a notice that may stand on a line without a full stop
 
 
 def normalised(sentence: Column) -> Column:
@@ -78,6 +83,21 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
+def _sentences(text: Column, known: Iterable[str]) -> Column:
+    """The sentences of a text without comment marks, with wrapped lines joined.
+
+    A known sentence also begins where it opens a line, and a short one ends with its line, so
+    notices are found between lines without punctuation.
+    """
+    words = [re.findall("[A-Za-z0-9]+", re.split(_SENTENCE_END, sentence)[0]) for sentence in known]
+    phrases = lambda found: "|".join(sorted({"[^A-Za-z0-9\\n]+".join(w) for w in found if w}, key=lambda p: (-len(p), p)))
+    bare = F.regexp_replace(text, _COMMENT_MARK, "")
+    bare = F.regexp_replace(bare, rf"(?i)\n(?=[^A-Za-z0-9\n]*+(?:{phrases(w[:4] for w in words)})\b)", "\n\n")
+    if short := phrases(w for w in words if len(w) <= _SHORT):
+        bare = F.regexp_replace(bare, rf"(?im)^([^A-Za-z0-9\n]*+(?:{short})[^A-Za-z0-9\n]*+)$", "$1\n\n")
+    return F.split(bare, _SENTENCE_END)
+
+
 def _known(spark: SparkSession, sentences: dict[str, str]) -> DataFrame:
     """``(sentence_id, words)``: what each known sentence looks like after splitting and normalising."""
     rows = spark.createDataFrame(list(sentences.items()), "sentence_id string, sentence string")
@@ -96,12 +116,13 @@ def licence_matches(
     their texts differ; exact repeats give one set of matches.
     """
     spark = docs.sparkSession
-    known = _known(spark, sentences or SENTENCES)
+    sentences = sentences or SENTENCES
+    known = _known(spark, sentences)
     steps = spark.createDataFrame(
         [(rule, licence, i, len(ids), s) for rule, licence, ids in rules or RULES for i, s in enumerate(ids)],
         "rule string, licence string, step int, steps int, sentence_id string",
     )
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(text_col, _SENTENCE_END)).alias("position", "sentence"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(_sentences(F.col(text_col), sentences.values())).alias("position", "sentence"))
     # Both tables are as large as the rule book, whatever the input.
     hits = (
         rows.select("id", "text_hash", "position", normalised("sentence").alias("words"))

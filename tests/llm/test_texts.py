@@ -142,6 +142,52 @@ def test_licences(spark):
     assert found == {(1, "Apache-2.0", "apache-2.0 header"), (2, "MIT", "mit text"), (4, "MIT", "mit notice"), (None, "CC-BY-NC-4.0", "cc-by-nc-4.0 notice")}
 
 
+APACHE = """Copyright 2020 Somebody
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+"""
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
+
+def test_licences_as_they_are_published(spark):
+    marked = lambda mark, text: "".join(f"{mark} {line}".rstrip() + "\n" for line in text.splitlines())
+    texts = [APACHE, marked("#", APACHE), "/*\n" + marked(" *", APACHE) + " */\nint x;", MIT, GPL, marked("//", GPL), "no stop\nReleased under the MIT License\nMore text"]
+    found = {(r["doc_id"], r["licence"]) for r in licences.licence_matches(clashing(spark, enumerate(texts))).collect()}
+    assert found == set(enumerate(["Apache-2.0"] * 3 + ["MIT"] + ["GPL-3.0-or-later"] * 2 + ["MIT"]))
+
+
 def test_codewords_keep_their_distance():
     for n in (2, 3, 4, 6, 7, 12, 40):
         codes = language.codewords(n)
