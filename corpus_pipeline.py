@@ -24,12 +24,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the lowest id of every group of SimHash near-duplicates."""
-    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    keyed = docs.withColumn("_group_key", key)
-    groups = simhash.near_duplicate_groups(keyed, "_group_key", shingle_words=3, max_bits=3)
-    kept = groups.where("id = component").select(F.col("id").alias("_group_key"))
-    return keyed.join(kept, "_group_key", "left_semi").dropDuplicates(["_group_key"]).drop("_group_key")
+    """Keep the document with the lowest id of every group of SimHash near-duplicates.
+
+    Ids may be null or repeated, so rows are numbered; the numbers are written out because a
+    repeated task could deal them anew.
+    """
+    out = fresh_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{out}/documents")
+    numbered = spark.read.parquet(f"{out}/documents")
+    keyed = numbered.select(F.struct("doc_id", "_row").alias("_key"), "text")
+    groups = simhash.near_duplicate_groups(keyed, "_key", shingle_words=3, max_bits=3)
+    kept = groups.where("id._row = component._row").select("id._row")
+    return numbered.join(kept, "_row", "left_semi").drop("_row")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -40,3 +40,11 @@ def test_run_on_a_folder_and_on_an_empty_table(spark, tiny, tmp_path):
     assert 0 < packed.select("doc_id").distinct().count() <= docs.count()
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, tmp_path):
+    # Made-up texts; the first two groups have no ids, the last two share one.
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in ("ash", "birch", "cedar", "elm")]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (5, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])])
