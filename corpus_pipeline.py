@@ -18,8 +18,13 @@ from linkrank.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop null texts and texts without a letter, whose language cannot be told."""
+    """Drop null texts and texts without a letter, whose language cannot be told.
+
+    Without any labelled document there is no language to learn, and all texts with a letter stay.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(language.has_letter_column(F.col("text")))
     return docs.where(language.language_column(spark, model, F.col("text"))["lang_pred"] != language.UNKNOWN)
 
 

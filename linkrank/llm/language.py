@@ -73,9 +73,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
 
     The sample is chosen by a hash of the text, so it does not depend on the partitioning; its
     size bounds the training cost whatever the input. Rows with a null text or language are left
-    out. With no labelled row every prediction is ``und``.
+    out, as are those labelled ``und``. With no labelled row every prediction is ``und``.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna().where(F.col("lang") != UNKNOWN)
     marked = rows.withColumn("mark", F.xxhash64("text"))
     # Hashes are spread evenly, so a share of their range is a share of the distinct texts. Copies
     # of one text count once, so a text repeated everywhere cannot fill the sample.
@@ -118,6 +118,16 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     return LanguageModel(languages, codes, weights, reliability / max(reliability.sum(), 1e-12))
 
 
+def has_letter_column(text: Column) -> Column:
+    """Whether each text has a letter, without which no language can be told; false for null."""
+
+    @F.pandas_udf("boolean")
+    def has_letter(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: t is not None and bool(_HAS_LETTER.search(t))).astype(bool)
+
+    return has_letter(text)
+
+
 def language_column(spark, model: LanguageModel, text: Column, ambiguous_below: float = 0.5) -> Column:
     """A struct ``(lang_pred, score, ambiguous)`` for each whole text.
 

@@ -48,3 +48,9 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, tmp_path):
     rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (5, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3])]
     kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path))
     assert Counter(map(tuple, kept.collect())) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])])
+
+
+def test_unlabelled_texts_stay(spark, tmp_path):
+    for label in (None, "und"):
+        docs = spark.createDataFrame([(1, "Some text.", label), (2, "12 !", label), (3, None, label), (4, "Ünï", label)], "doc_id bigint, text string, lang string")
+        assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 4}
