@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
@@ -39,8 +38,11 @@ _ALLOWED = [
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
     re.compile(r"[0-9]+"),  # plain numbers
     re.compile(r"[A-Za-z]+([-_/][A-Za-z]+)*"),  # words, compound words and paths
-    re.compile(r".*(?:0123456789|abcdefghij|EXAMPLE).*", re.I | re.S),  # alphabets and samples
 ]
+# Alphabets and samples inside a string; what stands beside them is scanned like any other.
+_SAMPLES = re.compile(
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|(?:abcdefghij(?:klmnopqrstuvwxyz)?|0123456789)+|EXAMPLE", re.I
+)
 
 
 class Span(NamedTuple):
@@ -97,19 +99,50 @@ def entropy_spans(text: str) -> list[Span]:
         if any(rule.fullmatch(run) for rule in _ALLOWED):
             continue
         kind = next(k for k, chars in _CLASSES.items() if chars.fullmatch(run))
-        offset = m.start()
-        spans += [Span(offset + a, offset + b, f"{kind}_entropy") for a, b in random_windows(run, _MIN_ENTROPY[kind])]
+        at = 0
+        for stop, after in [*(s.span() for s in _SAMPLES.finditer(run)), (len(run), len(run))]:
+            offset = m.start() + at
+            spans += [Span(offset + a, offset + b, f"{kind}_entropy") for a, b in random_windows(run[at:stop], _MIN_ENTROPY[kind])]
+            at = after
     return spans
 
 
+def _is_plain(text: str, rest: Span, before_name: bool) -> bool:
+    """Whether the rest of a random stretch is a word or, before an assignment, part of its name."""
+    part = text[rest.start : rest.end]
+    bare = part.strip("+/_=-")
+    if not bare or any(rule.fullmatch(bare) for rule in _ALLOWED):
+        return True
+    return before_name and not random_windows(part, _MIN_ENTROPY[rest.kind.removesuffix("_entropy")])
+
+
+def _outside(text: str, spans: list[Span], base: list[Span]) -> list[Span]:
+    """What the fixed-pattern matches leave of the entropy spans, both by start, in one sweep."""
+    found, first = [], 0
+    ends = list(accumulate((b.end for b in base), max))  # how far the matches up to each one extend
+    for span in spans:
+        while first < len(base) and ends[first] <= span.start:
+            first += 1
+        at, i = span.start, first
+        while i < len(base) and base[i].start < span.end:
+            if base[i].start > at:
+                rest = Span(at, base[i].start, span.kind)
+                if not _is_plain(text, rest, base[i].kind == "assign"):
+                    found.append(rest)
+            at = max(at, base[i].end)
+            i += 1
+        rest = Span(at, span.end, span.kind)
+        if at < span.end and (rest == span or not _is_plain(text, rest, False)):
+            found.append(rest)
+    return found
+
+
 def find_secrets(text: str | None) -> list[Span]:
-    """All findings by start; an entropy span that overlaps a fixed-pattern match is left out."""
+    """All findings by start; entropy spans are cut where fixed-pattern matches overlap them."""
     if not text:
         return []
     base = base_spans(text)
-    starts = [b.start for b in base]
-    reach = [0, *accumulate((b.end for b in base), max)]  # how far the first i matches extend
-    more = [s for s in entropy_spans(text) if reach[bisect_left(starts, s.end)] <= s.start]
+    more = _outside(text, entropy_spans(text), base)
     return sorted(base + more, key=lambda s: s.start) if more else base
 
 

@@ -102,7 +102,7 @@ def test_case_is_ascii_only_and_overlaps_count_per_kind():
     assert credentials.redact(token) == "[SECRET]"
 
 
-def test_entropy_spans_give_way_to_fixed_patterns_wherever_they_overlap():
+def test_entropy_spans_give_way_to_fixed_patterns_only_where_they_overlap():
     draw = random.Random(3)
     # Made-up keys of random characters, some of them assigned to a name.
     key = lambda: "".join(draw.choices("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789", k=draw.randint(8, 60)))
@@ -110,7 +110,24 @@ def test_entropy_spans_give_way_to_fixed_patterns_wherever_they_overlap():
     base, more = credentials.base_spans(text), credentials.entropy_spans(text)
     free = [s for s in more if all(b.end <= s.start or s.end <= b.start for b in base)]
     assert 0 < len(free) < len(more)
-    assert credentials.find_secrets(text) == sorted(base + free, key=lambda s: s.start)
+    found = credentials.find_secrets(text)
+    assert found == sorted(found, key=lambda s: s.start)
+    assert [s for s in found if not s.kind.endswith("_entropy")] == base
+    assert set(free) <= set(found)
+    fixed, reported = ({i for s in spans for i in range(s.start, s.end)} for spans in (base, set(found) - set(base)))
+    assert not fixed & reported
+    # Only short pieces, such as the start of a name, may go unreported.
+    missed = "".join("x" if i in wanted else " " for wanted in [{i for s in more for i in range(s.start, s.end)} - fixed - reported] for i in range(len(text)))
+    assert max(map(len, missed.split()), default=0) < credentials.WINDOW
+
+
+def test_the_rest_of_a_secret_beside_a_fixed_pattern_or_a_sample_word():
+    key = "x8Kq2LmZ9vTr4WsYb7NcQe1Uf6Hd3Jg5Pa0RtVwX"
+    for text in ("AKIA" + "Q7" * 8 + "/" + key, "0a1b2c3d" * 4 + "_" + key, "example/" + key, key + "-EXAMPLE"):
+        assert key[:20] not in credentials.redact(text) and key[-20:] not in credentials.redact(text)
+    assert credentials.redact("DB_ADMIN_token=" + key) == "DB_ADMIN_[SECRET]"
+    for text in ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"):
+        assert credentials.find_secrets(text) == []
 
 
 def test_entropy_windows_equal_a_direct_count():
