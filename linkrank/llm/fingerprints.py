@@ -98,9 +98,12 @@ def sketch_texts(sets: list[np.ndarray]) -> list[str]:
     return sketches.texts()
 
 
-def differences(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many passages each pair of digest sets does not share, recovered by peeling."""
-    found = np.zeros(len(left), np.int64)
+def recovered(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests that each pair of sets does not share, recovered by peeling.
+
+    Returns ``(pair, digest, side)``, side being 1 for a digest of the left set and -1 for the right.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     waiting, cells = np.arange(len(left)), BASE_CELLS
     while len(waiting):
         failed = []
@@ -109,11 +112,25 @@ def differences(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
             sketches = Sketches(len(part), cells)
             sketches.add(*_flat([left[i] for i in part]), 1)
             sketches.add(*_flat([right[i] for i in part]), -1)
-            row, _, _, empty = sketches.peel()
-            found[part] = np.bincount(row, minlength=len(part))
+            row, digest, side, empty = sketches.peel()
+            whole = empty[row]
+            found.append((part[row[whole]], digest[whole], side[whole]))
             failed.append(part[~empty])
         waiting, cells = np.concatenate(failed), cells * 2
-    return found
+    pair, digest, side = map(np.concatenate, zip(*found))
+    return pair, digest, side
+
+
+def differences(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many passages each pair of digest sets does not share."""
+    return np.bincount(recovered(left, right)[0], minlength=len(left))
+
+
+def differing_passages(left: str | None, right: str | None) -> tuple[list[str], list[str]]:
+    """The passages that only the left and only the right of two versions has, in their order."""
+    _, digests, sides = recovered([passage_digests(left)], [passage_digests(right)])
+    only = lambda text, side: [p for p in _PASSAGES(text or "") if xxh64_intdigest(p) in side]
+    return only(left, set(digests[sides == 1].tolist())), only(right, set(digests[sides == -1].tolist()))
 
 
 def likeness(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:

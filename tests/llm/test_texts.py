@@ -30,6 +30,14 @@ def test_differences_are_recovered_whatever_their_number():
     left.append(sets[4]), right.append(sets[4][7:])
     wanted = [len(set(a.tolist()) ^ set(b.tolist())) for a, b in zip(left, right)]
     assert fingerprints.differences(left, right).tolist() == wanted
+    pair, digest, side = fingerprints.recovered(left, right)
+    found = set(zip(pair.tolist(), digest.tolist(), side.tolist()))
+    assert found == {(i, d, s) for i, (a, b) in enumerate(zip(left, right)) for s, x, y in ((1, a, b), (-1, b, a)) for d in set(x.tolist()) - set(y.tolist())}
+
+
+def test_differing_passages_of_two_versions():
+    assert fingerprints.differing_passages("One. Two. Three.", "One. 2. Three. Four.") == ([" Two."], [" 2.", " Four."])
+    assert fingerprints.differing_passages(None, "One.") == ([], ["One."]) and fingerprints.differing_passages("", None) == ([], [])
 
 
 def test_edits_follow_the_id_order(spark):
