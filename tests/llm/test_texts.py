@@ -213,6 +213,41 @@ def test_licences_as_they_are_published(spark):
     assert found == set(enumerate(["Apache-2.0"] * 3 + ["MIT"] + ["GPL-3.0-or-later"] * 2 + ["MIT"]))
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of Some Company, Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE AUTHOR AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT
+"""
+
+
+def test_further_licences(spark):
+    gpl2 = GPL.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2")
+    texts = {
+        BSD: "BSD-3-Clause", BSD[: BSD.index("3. ")] + BSD[BSD.index("THIS") :]: "BSD-2-Clause",
+        gpl2: "GPL-2.0-or-later", gpl2.replace("General", "Lesser General").replace("version 2", "version 2.1"): "LGPL-2.1-or-later",
+        GPL.replace("General", "Affero General"): "AGPL-3.0-or-later",
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x": "(GPL-2.0-only WITH Linux-syscall-note) OR MIT",
+        "/* SPDX-License-Identifier: MPL-2.0 */": "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", "Released under CC0 1.0": "CC0-1.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+    }
+    found = {(r["doc_id"], r["licence"]) for r in licences.licence_matches(clashing(spark, enumerate(texts))).collect()}
+    assert found == set(enumerate(texts.values()))
+
+
 def test_codewords_keep_their_distance():
     for n in (2, 3, 4, 6, 7, 12, 40):
         codes = language.codewords(n)
