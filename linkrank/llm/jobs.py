@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, credentials, fingerprints, language, licences, packing, simhash, unigram, vectors, webpages
+from linkrank.llm import alignment, benchmarks, bpe, credentials, fingerprints, language, licences, packing, repeats, simhash, unigram, vectors, webpages
 from linkrank.sources.tables import read_table
 
 
@@ -94,3 +94,50 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: documents chained by SimHashes 3 or fewer bits apart."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Line up two tokenizers' tokens of every document and say how usual their links are.
+
+    ``(doc_id, n_a, n_b, n_groups, n_links, groups_sha256, n_best, count_sum)``
+    """
+    pair = alignment.TokenizerPair(_tokenizer_file(tokenizers, "byte_bpe_50k.tiktoken"), _tokenizer_file(tokenizers, "piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"), pair)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    return alignment.rate_links(aligned.select(F.col("id").alias("doc_id"), *counts, digest.alias("groups_sha256"), "links"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, n_words, n_hit, n_items, items_sha256, contaminated, spans)``: test items quoted in documents.
+
+    ``n_hit`` words lie in passages of ``n_items`` benchmark items; ``spans`` says where.
+    """
+    found = benchmarks.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans",
+    )
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Passages that repeat back to back in each of ``docs``, the most repetitive one first.
+
+    ``(doc_id, n_runs, start, length, period, exponent_milli, runs_sha256, collapsed_sha256)``:
+    the run with most repeats in words (null if there is none), and digests of all runs and of
+    the text without the repeats.
+    """
+    found = docs.select("doc_id", repeats.repeats_column(F.col("text")).alias("r")).select("doc_id", "r.*")
+    rank = lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    top = found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), F.array_max(F.transform("runs", rank)).alias("top"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    start, length, period = -F.col("top.start"), F.col("top.length"), -F.col("top.period")
+    return top.select(
+        "doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * top.length div -top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
