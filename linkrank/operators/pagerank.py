@@ -12,6 +12,9 @@ Two recurrences are supported, with ``N`` vertices, damping ``d`` and ``s(v)`` t
 The start vector is uniform ``1/N``, "boosted" ``1/N + 1/(N * Z)`` for ``Z`` dangling vertices,
 or a given table of ranks (``1/N`` where it has none).
 
+Rank-conserving runs from the uniform start take several rounds per job, as told in
+:mod:`linkrank.operators.rounds`. All others commit every round:
+
 Plan shape. Edges are aggregated once into ``(src, dst, weight)`` and stored in the run's
 folder. Edges of ordinary sources form a table bucketed by source (and cached); edges of hub
 sources, whose out-degree exceeds a fair share of a partition, are kept apart and spread by
@@ -29,7 +32,6 @@ from __future__ import annotations
 
 import logging
 import math
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -40,6 +42,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import storage
 from linkrank.operators.graph import Graph, with_out_degree
+from linkrank.operators.rounds import rank_in_blocks, store_links
 from linkrank.session import fresh_dir
 
 log = logging.getLogger("linkrank")
@@ -97,7 +100,7 @@ class EdgeTables:
         )
         tagged = g.edges.select("src", "dst").join(F.broadcast(hubs), "src", "left")
         weight = F.count(F.lit(1)).alias("weight")
-        self.light_table = _table_name(f"{path}/light")
+        self.light_table = storage.table_name(f"{path}/light")
         light = tagged.where(F.col("hub").isNull()).repartition(partitions, "src").groupBy("src", "dst").agg(weight)
         light.write.bucketBy(partitions, "src").option("path", f"{path}/light").saveAsTable(self.light_table)
         tagged.where(F.col("hub").isNotNull()).groupBy("src", "dst").agg(weight).write.parquet(f"{path}/heavy")
@@ -226,10 +229,6 @@ def _step(
     return merged.select("id", "out_degree", rank.alias("rank"), "prev")
 
 
-def _table_name(path: str) -> str:
-    return "linkrank_ranks_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
-
-
 def _write_round(state: DataFrame, path: str, k: int, partitions: int) -> dict:
     """Commit a round's state to ``path``, bucketed by vertex id, gathering its metrics.
 
@@ -246,7 +245,7 @@ def _write_round(state: DataFrame, path: str, k: int, partitions: int) -> dict:
     )
     observed.select("id", "out_degree", "rank").write.bucketBy(partitions, "id").option(
         "path", path
-    ).saveAsTable(_table_name(path))
+    ).saveAsTable(storage.table_name(path))
     m = obs.get
     return {k2: (m[k2] if m[k2] is not None else 0.0) for k2 in ("l1", "mass", "total", "rows")}
 
@@ -288,7 +287,8 @@ def run_pagerank(
     ``max_rounds_this_run`` bounds the rounds done by this call (a time-boxed run); call again
     with ``resume=True`` to go on. Unless ``keep_snapshots`` is set, each snapshot is deleted once
     the next one is committed. ``links`` are edge tables of the same graph, see ``edge_tables``;
-    without them the run stores its own and deletes them at the end.
+    without them the run stores its own and deletes them at the end. A rank-conserving run from the
+    uniform start that needs no state of every round takes several rounds per job.
     """
     spark = g.vertices.sparkSession
     workdir = workdir or fresh_dir(spark, "pagerank")
@@ -308,6 +308,15 @@ def run_pagerank(
         empty = spark.createDataFrame([], schema)
         return RankRun(empty, 0, 0, 0, 0, 0.0, None, [], workdir)
 
+    every_round = resume or keep_snapshots or max_rounds_this_run is not None or links is not None
+    if dangling == REDISTRIBUTE and init == "uniform" and start is None and iterations > 0 and not every_round:
+        table = store_links(deg, g.edges, e, partitions, workdir)
+        try:
+            ranks, trace, total = rank_in_blocks(spark, table, n, damping, teleport(damping), iterations, tol, workdir)
+        finally:
+            table.release()
+        return RankRun(ranks, len(trace), n, e, z, total, trace[-1][1], trace, workdir)
+
     done = _latest_round(spark, workdir, iterations) if resume else None
     if done is not None:
         k0, path = done
@@ -332,9 +341,9 @@ def run_pagerank(
             old, path = path, _round_path(workdir, k)
             last = _write_round(_step(links, state, n, damping, mass, dangling), path, k, partitions)
             if not keep_snapshots and old:
-                spark.sql(f"DROP TABLE IF EXISTS {_table_name(old)}")
+                spark.sql(f"DROP TABLE IF EXISTS {storage.table_name(old)}")
                 storage.remove(spark, old)
-            state = spark.table(_table_name(path))
+            state = spark.table(storage.table_name(path))
             mass = float(last["mass"])
             trace.append((k, float(last["l1"])))
             log.info("pagerank round %d: l1=%.3e total=%.12f rows=%d", k, last["l1"], last["total"], last["rows"])
@@ -345,7 +354,7 @@ def run_pagerank(
             own.release()
     if last["total"] is None:
         last["total"] = float(state.agg(F.sum("rank")).collect()[0][0] or 0.0)
-    table = _table_name(path) if path else ""
+    table = storage.table_name(path) if path else ""
     if table and not keep_snapshots:  # the ranks are read from their files
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         state, table = spark.read.schema(STATE_SCHEMA).parquet(path), ""

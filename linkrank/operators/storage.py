@@ -65,3 +65,8 @@ def count_files(spark: SparkSession, path: str, prefix: str = "part-") -> int:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def table_name(path: str) -> str:
+    """The catalog name of a bucketed table at ``path``; Spark keeps bucketing information there."""
+    return "linkrank_ranks_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
