@@ -33,11 +33,12 @@ _CLASSES = {
     "hex": re.compile(r"[0-9A-Fa-f]+"),
     "base64": re.compile(r"[A-Za-z0-9+/_=-]+"),
 }
+_PART = r"(?:[A-Za-z]{1,15}[0-9]{1,4}(?![A-Za-z0-9])|[A-Za-z]++(?![0-9])|[0-9]++(?![A-Za-z]))"
 # Strings that look random but are public by nature.
 _ALLOWED = [
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
-    re.compile(r"[0-9]+"),  # plain numbers
-    re.compile(r"[A-Za-z]+([-_/][A-Za-z]+)*"),  # words, compound words and paths
+    # Words, numbers and words with a short number, alone or joined as in web addresses and paths.
+    re.compile(rf"(?:{_PART}?+[-_/]++)*+{_PART}?+"),
 ]
 # Alphabets and samples inside a string; what stands beside them is scanned like any other.
 _SAMPLES = re.compile(

@@ -8,17 +8,17 @@ not change the answer, and a small gap to the runner-up marks the text as ambigu
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 FEATURES = 1 << 15  # hashed trigrams
-_HAS_LETTER = re.compile(r"[^\W\d_]")
+_HAS_LETTER = regex.compile(r"\p{L}")  # digits such as Ⅷ or ½ are no letters
 # Bytes as the classifiers see them: a-z and bytes of non-ASCII letters stay, the rest is a space.
 _BYTES = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 

@@ -133,7 +133,7 @@ for _short, (_name, _versions) in _GNU.items():
 
 # One-line notices: every way to begin with every name.
 _BEGINNINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under",
-               "This project is licensed under", "This software is licensed under"]
+               *(f"This {_thing} is licensed under" for _thing in ("project", "software", "file", "library", "package", "program"))]
 _NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache-2.0"],
     "MIT": ["the MIT License", "MIT"],
@@ -159,13 +159,16 @@ for _spdx, _names in _NAMES.items():
             SENTENCES[_notice] = _notice
             RULES.append((_notice.lower(), _spdx, [_notice]))
 
-# Sentences end at .!?;: before white space or a comma, and at blank lines unless an address follows.
-_SENTENCE_END = r"""(?<=[.!?;:])["')]*[\s,]+|(?:\n[ \t\r]*+){2,}+(?!https?:)"""
+# Sentences end at .!?;: before white space or a comma, at blank lines unless an address follows,
+# and before a remark such as "- see the LICENSE file for details".
+_SENTENCE_END = r"""(?<=[.!?;:])["')]*[\s,]+|(?:\n[ \t\r]*+){2,}+(?!https?:)|,? [-–—(]{0,3} ?(?=[Ss]ee\b)"""
 # What source files put before each line of a comment.
 _COMMENT_MARK = r"(?m)^[ \t]*+(?:/\*+|\*+/?|#+|//+|;+|--+|%+|<!--|>+|dnl\b|(?i:rem)\b)"
 # An identifier line becomes a sentence of its own that keeps its expression.
 _SPDX = "SPDX-License-Identifier"
-_EXPRESSION = r"\(*[A-Za-z0-9.+:-]+\)*(?: +(?:AND|OR|WITH) +\(*[A-Za-z0-9.+:-]+\)*)*"
+# Possessive quantifiers keep Java's matcher from calling itself once for every term.
+_TERM = r"\(*+[A-Za-z0-9.+:-]++\)*+"
+_EXPRESSION = rf"{_TERM}(?: ++(?:AND|OR|WITH) ++{_TERM})*+"
 # The BSD clause on endorsements names the holders in many ways.
 _ENDORSE = r"^.*?\bmay (?:not )?(be used to endorse or promote products derived)\b.*"
 _SHORT = 14  # words of a notice that may stand on a line without a full stop
