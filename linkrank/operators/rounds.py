@@ -31,9 +31,9 @@ from linkrank.operators import storage
 
 @dataclass
 class LinkTable:
-    """Numbered ``pages(page, id, degree)`` and ``links(src, part, dst, weight, degree)``.
+    """Numbered ``pages(page, id, degree)`` and ``links(src, part, dst, weight, degree, own)``.
 
-    ``degree`` is set on the rows by which a page hands on its earlier values.
+    ``degree`` is that of the target. ``own`` marks the rows by which pages hand on earlier values.
     """
 
     pages: DataFrame
@@ -56,20 +56,24 @@ def _parts(degree: Column, fair: int) -> Column:
 
 
 def store_links(degrees: DataFrame, edges: DataFrame, count: int, partitions: int, workdir: str) -> LinkTable:
-    """Number the pages of ``degrees(id, out_degree)`` and store the ``count`` ``edges(src, dst)``."""
+    """Number the pages of ``degrees(id, out_degree)`` and store their ``edges(src, dst)``.
+
+    There are ``count`` edges. A column ``n`` says how often an edge occurs, else each row is one.
+    """
     spark = degrees.sparkSession
     degrees.select(F.monotonically_increasing_id().alias("page"), "id", F.col("out_degree").alias("degree")).write.parquet(f"{workdir}/pages")
     pages = spark.read.parquet(f"{workdir}/pages")
     fair = max(1, math.ceil(count / (4 * partitions)))
     src = pages.select(F.col("id").alias("src"), F.col("page").alias("s"), _parts(F.col("degree"), fair).alias("parts"))
-    dst = pages.select(F.col("id").alias("dst"), F.col("page").alias("d"))
-    numbered = edges.select("src", "dst").join(src, "src").join(dst, "dst").select(
+    dst = pages.select(F.col("id").alias("dst"), F.col("page").alias("d"), "degree")
+    weight = F.col("n") if "n" in edges.columns else F.lit(1)
+    numbered = edges.select("src", "dst", weight.alias("weight")).join(src, "src").join(dst, "dst").select(
         F.col("s").alias("src"), F.pmod(F.xxhash64("d"), F.col("parts")).cast("int").alias("part"),
-        F.col("d").alias("dst"), F.lit(1).alias("weight"), F.lit(None).cast("bigint").alias("degree"),
+        F.col("d").alias("dst"), "weight", "degree", F.lit(False).alias("own"),
     )
-    history = pages.select(F.col("page").alias("src"), F.lit(0), F.col("page").alias("dst"), F.lit(0), "degree")
+    history = pages.select(F.col("page").alias("src"), F.lit(0), F.col("page").alias("dst"), F.lit(0), "degree", F.lit(True))
     links = numbered.union(history).repartition(partitions, "src", "part").groupBy("src", "part", "dst").agg(
-        F.sum("weight").alias("weight"), F.max("degree").alias("degree")
+        F.sum("weight").alias("weight"), F.max("degree").alias("degree"), F.max("own").alias("own")
     )
     path = f"{workdir}/links"
     name = storage.table_name(path)
@@ -78,8 +82,9 @@ def store_links(degrees: DataFrame, edges: DataFrame, count: int, partitions: in
 
 
 def take_steps(table: LinkTable, state: DataFrame, steps: int, damping: float) -> DataFrame:
-    """``(page, degree, z0, ..., z<steps>)`` from the ``(page, degree, z0)`` of every page.
+    """``(page, degree, z0, ..., z<steps>)`` from ``state(page, degree, z0)``.
 
+    Pages missing from the state have the value 0, and null until a value reaches them.
     Every step moves the values along by a column, so that all steps run the same compiled code.
     """
     names = [f"z{k}" for k in range(steps + 1)]
@@ -89,7 +94,7 @@ def take_steps(table: LinkTable, state: DataFrame, steps: int, damping: float) -
         parts = F.sequence(F.lit(0), _parts(F.col("degree"), table.fair) - 1)
         copies = state.select(F.col("page").alias("src"), F.explode(parts).alias("part"), share.alias("share"), *names[1:])
         moved = table.links.join(copies.hint("shuffle_hash"), ["src", "part"])
-        kept = [F.max(F.when(F.col("degree").isNotNull(), F.col(z))).alias(old) for old, z in zip(names, names[1:])]
+        kept = [F.max(F.when(F.col("own"), F.col(z))).alias(old) for old, z in zip(names, names[1:])]
         state = moved.groupBy(F.col("dst").alias("page")).agg(
             F.max("degree").alias("degree"), *kept, (damping * F.sum(F.col("weight") * F.col("share"))).alias(names[-1])
         )

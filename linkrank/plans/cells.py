@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import cells as C
-from linkrank.operators import storage
+from linkrank.operators import storage, stored_cells
 from linkrank.session import fresh_dir
 from linkrank.sources.tables import read_table
 
@@ -26,9 +26,9 @@ def puts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "cell_puts")
 
 
-def versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct valid versions of all puts, computed on the fly."""
-    return C.split_puts(puts(spark, folder))[0]
+def versions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The versions of the clustered cell table at ``table``, or else of all puts of the folder."""
+    return stored_cells.read_cells(spark, table) if table else C.split_puts(puts(spark, folder))[0]
 
 
 def read_cells(spark: SparkSession, table: str) -> DataFrame:
@@ -65,18 +65,20 @@ def cell_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return C.split_puts(puts(spark, folder))[1]
 
 
-def latest_cells(spark: SparkSession, folder: str) -> DataFrame:
+def latest_cells(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """The newest version of every cell."""
-    return C.newest(versions(spark, folder))
+    return C.newest(versions(spark, folder, table))
 
 
-def scan_rows(spark: SparkSession, folder: str) -> DataFrame:
+def scan_rows(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """One row per student key: the newest ``info`` name, gender, age, class and email."""
-    return C.scan_rows(versions(spark, folder), "info", STUDENT_INFO)
+    return C.scan_rows(versions(spark, folder, table), "info", STUDENT_INFO)
 
 
-def scan_range(spark: SparkSession, folder: str, start: str = "1", stop: str = "2") -> DataFrame:
-    """The newest cells of the row keys in ``[start, stop)``."""
+def scan_range(spark: SparkSession, folder: str, start: str = "1", stop: str = "2", table: str | None = None) -> DataFrame:
+    """The newest cells of the row keys in ``[start, stop)``; a stored ``table`` opens only files with such keys."""
+    if table:
+        return C.newest(stored_cells.read_range(spark, table, start, stop))
     return C.scan_range(versions(spark, folder), start, stop)
 
 
@@ -142,3 +144,45 @@ def student_age_distribution(spark: SparkSession, folder: str, out: str | None =
     text = F.btrim("value", F.lit(" \t\r"))
     age = F.when(text.rlike(r"\A[0-9]{1,3}\z"), text.cast("int"))
     return ages.groupBy(age.alias("age")).agg(F.count("*").alias("students"))
+
+
+def cell_table_cleanup(
+    spark: SparkSession, folder: str, now: int = EXPIRY_NOW, ttl: int = 7776000000, n: int = 2, out: str | None = None
+) -> DataFrame:
+    """``(family, qualifier, versions, expired, surplus, kept)``: clean up the stored cell table in place.
+
+    Versions older than ``now - ttl`` (default: 90 days) go, and of the others all but the ``n``
+    newest of each cell.
+    """
+    table = f"{out or fresh_dir(spark, 'cleaned_cells')}/table"
+    stored_cells.add_versions(spark, table, versions(spark, folder))
+    return stored_cells.clean_up(spark, table, now, ttl, n)
+
+
+def student_namesakes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """``(name, row_key, gender, age, class, email, namesakes)`` of students who share a name.
+
+    The name index says which row keys to read from the stored table.
+    """
+    out = out or fresh_dir(spark, "namesakes")
+    stored_cells.add_versions(spark, f"{out}/table", versions(spark, folder))
+    stored_cells.write_index(stored_cells.holders(stored_cells.read_cells(spark, f"{out}/table", ["info"]), "info", "name"), f"{out}/names")
+    names = stored_cells.read_index(spark, f"{out}/names")
+    shared = names.groupBy("value").agg((F.count("*") - 1).alias("namesakes")).where("namesakes > 0")
+    found = stored_cells.find_rows(spark, f"{out}/table", names.join(shared, "value"), "info", STUDENT_INFO[1:])
+    return found.select(F.col("value").alias("name"), "row_key", *STUDENT_INFO[1:], "namesakes")
+
+
+def student_index_upkeep(first: DataFrame, second: DataFrame, out: str | None = None) -> DataFrame:
+    """``(name, row_keys, added, removed)`` of the names whose students a second delivery of puts changed.
+
+    Table and name index are stored after the first delivery and updated with the second.
+    """
+    spark = first.sparkSession
+    out = out or fresh_dir(spark, "index_upkeep")
+    table, index = f"{out}/table", f"{out}/names"
+    stored_cells.add_versions(spark, table, C.split_puts(first)[0])
+    stored_cells.write_index(stored_cells.holders(stored_cells.read_cells(spark, table, ["info"]), "info", "name"), index)
+    delivered = C.split_puts(second)[0]
+    stored_cells.add_versions(spark, table, delivered)
+    return stored_cells.update_index(spark, table, index, delivered, "info", "name").withColumnRenamed("value", "name")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import percent, percent_label, report_line
 from linkrank.operators import graph as G
-from linkrank.operators import storage
+from linkrank.operators import refresh, storage, stored_graph
 from linkrank.operators import pagerank as PR
 from linkrank.operators.components import connected_components
 from linkrank.operators.graph import Graph
@@ -420,3 +420,27 @@ def link_folder_rank(spark: SparkSession, path: str) -> DataFrame:
     log.info("%d vertices, %d edges, rank total %.12f", run.vertices, run.edges, run.total)
     ids = dense_index(g.vertices.select("id", "first_line", "first_pos"), [F.col("first_line"), F.col("first_pos")], name="vid")
     return ids.join(run.ranks, "id").select(F.col("vid").alias("id"), F.col("id").alias("page"), "rank")
+
+
+def crawl_graph_extend(first: DataFrame, second: DataFrame, out: str | None = None) -> DataFrame:
+    """``(id, page, crawl, in_degree, out_degree)`` after adding a second crawl to a stored graph.
+
+    Both are tables of in-link lines. Pages of the first crawl keep their ids.
+    """
+    out = out or fresh_dir(first.sparkSession, "stored_graph")
+    for lines in (first, second):
+        stored_graph.add_crawl(read_inlinks(spread(lines)), out)
+    return stored_graph.page_degrees(first.sparkSession, out)
+
+
+def rank_refresh(crawl: DataFrame, more: DataFrame, out: str | None = None) -> DataFrame:
+    """``(page, old_rank, rank)``: stored ranks of a crawl, and the ranks after some more in-link lines.
+
+    The update starts from the stored state and logs how many links it followed.
+    """
+    spark = crawl.sparkSession
+    out = out or fresh_dir(spark, "rank_refresh")
+    old = refresh.ranks_of(refresh.store_weights(read_inlinks(spread(crawl)), f"{out}/before", DAMPING))
+    weights, _ = refresh.add_links(spark, f"{out}/before", read_inlinks(spread(more)), f"{out}/after", DAMPING)
+    both = refresh.ranks_of(weights).join(old.withColumnRenamed("rank", "old_rank"), "id", "left")
+    return both.select(F.col("id").alias("page"), "old_rank", "rank")
