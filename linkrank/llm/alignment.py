@@ -29,7 +29,7 @@ from linkrank.session import fresh_dir
 
 _SPACES = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
-_TEXT_AT_ONCE = 8_000_000  # characters worked on together, or one longer text
+_TEXT_AT_ONCE = 2_000_000  # characters worked on together, or one longer text
 _PIECES_AT_ONCE = 1000
 _ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links array<struct<a:int,b:int,times:bigint>>"
 
