@@ -1,15 +1,19 @@
 """Main-text extraction that learns where each host keeps its articles.
 
-Every page names the innermost container that holds all of its own text, as a path of tags and
-classes with numbers generalised. The pages of a host vote, and the winning path is extracted
-wherever nothing but boilerplate lies outside it, so a page with a long sidebar beside a short
-article follows its siblings. Other pages use their own container.
+Every page scores its containers by the share of its own text that they hold, and votes for the
+innermost one that holds all of it, named by a path of tags and classes with numbers generalised.
+The host's winning path is then extracted from all its pages, so a side column that nothing marks
+as such is left out where the other pages have none. A page on which the winner holds clearly less
+than is usual for the host has another layout and uses its own container.
+
+``header`` elements count as boilerplate with all they hold, headlines included.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -35,6 +39,7 @@ _BLOCKS = _CONTAINERS | _APART | {
     "th", "thead", "tfoot", "caption", "address", "fieldset", "details", "summary",
 }
 _HEADLINES = {"h1", "h2"}  # text of the page even where they are links
+_TITLES = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Words of a class, id or role that mark menus, adverts, notices and reader comments.
 _APART_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -45,7 +50,9 @@ _APART_WORDS = {
 _REPLIES = {"comment", "comments", "discussion", "replies", "respond"}  # often longer than the article
 _NEGATIONS = {"has", "with", "no", "without", "hide"}
 _FEW_HOSTS = 100_000  # up to so many winning paths are copied to every task
-_KEPT = {"html", "body", "main", "article"}  # never apart because of a class
+_KEPT = {"html", "body", "main", "article"} | _TITLES  # never apart because of a class
+_DEEPEST = 200  # containers nested deeper count as part of the one around them
+_CLEARLY_LESS = 0.5  # of the share of a page's text that the winning path usually holds
 
 
 class Block(NamedTuple):
@@ -68,7 +75,8 @@ def _marks(tag: str, names: list[str]) -> set[str]:
     found = {tag} if tag in _APART else set()
     for name in names if tag not in _KEPT else ():
         words = _words(name)
-        if words[0] not in _NEGATIONS and (words[0] in _APART_WORDS or words[-1] in _APART_WORDS):
+        telling = {0, len(words) - 1} | {i for i, word in enumerate(words) if word in _REPLIES}
+        if words[0] not in _NEGATIONS and any(words[i] in _APART_WORDS and words[i - 1] not in _NEGATIONS for i in telling):
             found.add("." + name)
     return found
 
@@ -134,8 +142,11 @@ def read_blocks(page: str | None) -> list[Block]:
         if (name in _CONTAINERS or apart) and not tag[3].endswith("/") and name not in ("br", "hr", "img", "input", "meta", "link"):
             if apart != around:
                 flush()
-            label = ".".join([name, *sorted({re.sub(r"\d+", "#", word.lower()) for word in names})])
-            stack.append((name, f"{stack[-1][1]}/{label}" if stack else label, apart))
+            path = stack[-1][1] if stack else ""
+            if len(stack) < _DEEPEST:
+                label = ".".join([name, *sorted({re.sub(r"\d+|/", "#", word.lower()) for word in names})])
+                path = f"{path}/{label}" if path else label
+            stack.append((name, path, apart))
     flush()
     return blocks
 
@@ -166,54 +177,77 @@ def _unlinked(blocks: list[Block]) -> list[Block]:
     return [b for b in blocks if 2 * b.linked < len(b.text)]
 
 
+def container_scores(blocks: list[Block]) -> dict[str, float]:
+    """The share of the page's text, boilerplate and links aside, in each container with over half of it.
+
+    Such containers lie inside each other; they are listed from the outermost to the innermost.
+    """
+    sizes: dict[str, int] = {}
+    for block in _unlinked(own_blocks(blocks)):
+        sizes[block.path] = sizes.get(block.path, 0) + len(block.text)
+    held: dict[str, int] = {}
+    for path, size in sizes.items():
+        for container in accumulate(path.split("/"), "{}/{}".format) if path else ():
+            held[container] = held.get(container, 0) + size
+    whole = sum(sizes.values())
+    return {c: held[c] / whole for c in sorted(held, key=len) if 2 * held[c] > whole}
+
+
 def main_container(blocks: list[Block]) -> str | None:
     """The innermost container with all text of the page that is neither boilerplate nor links."""
-    paths = [b.path.split("/") for b in _unlinked(own_blocks(blocks))]
-    if not paths:
-        return None
-    low, high = min(paths), max(paths)  # what these two share, all share
-    shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
-    return "/".join(low[:shared]) or None
+    return max((c for c, share in container_scores(blocks).items() if share == 1), key=len, default=None)
 
 
-def main_text(page: str | None, container: str | None) -> str:
-    """The text inside ``container``, or inside the page's own main container if that holds more.
+def main_text(page: str | None, container: str | None, usual: float = 1.0) -> str:
+    """The text inside ``container`` and directly around it, such as a headline above the body.
 
-    Marked text outside ``container`` does not count as more.
+    Other containers beside it are left out. The page's own main container takes its place if
+    ``container`` holds clearly less of the page's text than the ``usual`` share; marked text
+    outside ``container`` does not count.
     """
     blocks = read_blocks(page)
     own = own_blocks(blocks)
-    chosen = [b for b in own if container and _inside(b.path, container)]
-    if not chosen or any(not b.marks and not _inside(b.path, container) for b in _unlinked(own)):
-        inner = main_container(blocks)
-        chosen = [b for b in own if inner and _inside(b.path, inner)]
-    return " ".join(b.text for b in chosen or own)
+    inside = [b for b in own if container and _inside(b.path, container)]
+    held = sum(len(b.text) for b in _unlinked(inside))
+    beside = sum(len(b.text) for b in _unlinked(own) if not b.marks and not _inside(b.path, container or ""))
+    if not inside or held < _CLEARLY_LESS * usual * (held + beside):
+        container = main_container(blocks)
+        return " ".join(b.text for b in own if not container or _inside(b.path, container))
+    return " ".join(b.text for b in own if not b.path or _inside(b.path, container) or _inside(container, b.path))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(id, url, text, container)``: the main text of every page and its host's winning path.
 
-    Null and empty pages give an empty text. Pages without a readable host vote together.
-    Repeated rows are kept; other columns are ignored.
+    Null and empty pages give an empty text. Pages without a readable host vote together. Of paths
+    with equally many votes the one that holds more of the pages' text wins, then the last by name.
+    Repeated rows are kept and vote each; other columns are ignored.
     """
-
     shared_dir(pages.sparkSession)
 
-    @F.pandas_udf("string")
-    def vote(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: main_container(read_blocks(t)))
+    @F.pandas_udf("array<struct<container: string, share: double, vote: boolean>>")
+    def score(texts: pd.Series) -> pd.Series:
+        found = []
+        for text in texts:
+            scores = container_scores(read_blocks(text))
+            best = max((c for c in scores if scores[c] == 1), key=len, default=None)
+            found.append([{"container": c, "share": share, "vote": c == best} for c, share in scores.items()])
+        return pd.Series(found, dtype=object)
 
     @F.pandas_udf("string")
-    def extract(texts: pd.Series, containers: pd.Series) -> pd.Series:
-        return pd.Series([main_text(t, c) for t, c in zip(texts, containers)], dtype=object)
+    def extract(texts: pd.Series, containers: pd.Series, usual: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*page) for page in zip(texts, containers, usual)], dtype=object)
 
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), F.col(html_col).alias("_html"), host.alias("_host"))
-    votes = rows.select("_host", vote("_html").alias("container")).where("container is not null").groupBy("_host", "container").count()
-    winners = votes.groupBy("_host").agg(F.max(F.struct("count", "container"))["container"].alias("container"))
+    scores = rows.select("_host", F.explode(score("_html")).alias("s")).groupBy("_host", "s.container").agg(
+        F.count_if("s.vote").alias("votes"), F.avg("s.share").alias("usual")
+    )
+    best = F.max(F.struct("votes", "usual", "container"))
+    winners = scores.groupBy("_host").agg(best.alias("w")).select("_host", "w.container", "w.usual")
     winners = winners.checkpoint()
     if winners.count() <= _FEW_HOSTS:
         winners = F.broadcast(winners)  # the pages then stay where they were read
     return rows.join(winners, "_host", "left").select(
-        F.col("_id").alias(id_col), F.col("_url").alias(url_col), extract("_html", "container").alias("text"), "container"
+        F.col("_id").alias(id_col), F.col("_url").alias(url_col), extract("_html", "container", "usual").alias("text"), "container"
     )

@@ -316,3 +316,26 @@ def test_articles_in_containers_named_like_boilerplate():
     assert webpages.main_text(f"<body>{widgets}</body>", None) == text
     talk = "<p>Short.</p><div id=comments>" + "<p>Many replies.</p>" * 9 + "</div>"
     assert webpages.main_text(talk, None) == "Short."
+
+
+def test_the_vote_leaves_out_an_unmarked_side_column(spark):
+    story = "<p>A sentence of the story.</p>" * 6
+    pages = [f"<body><article>{story}</article></body>"] * 5
+    pages.append(f"<body><article>{story}</article><div class=col-right><p>Rain is likely today.</p></div></body>")
+    frame = spark.createDataFrame([(i, "http://example.org/", page) for i, page in enumerate(pages)], "page_id bigint, url string, html string")
+    texts = [r["text"] for r in webpages.extract_pages(frame).collect()]
+    assert texts == [" ".join(["A sentence of the story."] * 6)] * 6
+    assert webpages.extract_pages(frame.limit(0)).collect() == []
+
+
+def test_reader_comments_and_headline_names():
+    for name in ("user-comments-list", "post-comments-wrapper", "commentList"):
+        page = f"<article><h1 class=page-header>Title</h1><p>The story.</p></article><div class={name}><p>Me too.</p></div>"
+        assert webpages.main_text(page, None) == "Title The story."
+    page = "<div class=article-with-comments><p>The story.</p><div class=comments>Me too.</div></div><footer>end</footer>"
+    assert webpages.main_text(page, None) == "The story."
+
+
+def test_very_deep_and_very_long_pages():
+    assert webpages.main_text("<div class=a>" * 50_000 + "The story.", None) == "The story."
+    assert webpages.main_text("<p>word</p>" * 100_000, None) == " ".join(["word"] * 100_000)
