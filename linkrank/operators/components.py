@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.keyed import join_counted
 from linkrank.session import shared_dir
 
 
-def _to_lowest(links: DataFrame, larger_only: bool) -> DataFrame:
-    """Link the neighbours of every vertex, and the vertex itself, to the lowest of them."""
-    lowest = links.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    moved = links.join(lowest, "u")
+def _to_lowest(links: DataFrame, total: int, larger_only: bool) -> DataFrame:
+    """Link the neighbours of every vertex, and the vertex itself, to the lowest of them.
+
+    ``total`` is the number of links or more; most of them may meet at one vertex.
+    """
+    lowest = links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("u", "m"))
+    moved = join_counted(links, lowest, "u", total)
     if larger_only:
         return moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
     moved = moved.select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -37,7 +41,8 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
             break
         mark = row
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        links = _to_lowest(_to_lowest(both, larger_only=True), larger_only=False).checkpoint()
+        larger = _to_lowest(both, 2 * row[0], larger_only=True).checkpoint()
+        links = _to_lowest(larger, 2 * row[0], larger_only=False).checkpoint()
     members = links.select(F.col("u").alias("id"), F.col("v").alias("component"))
     roots = links.select(F.col("v").alias("id")).union(vertices).distinct()
     alone = roots.join(members, "id", "left_anti").select("id", F.col("id").alias("component"))

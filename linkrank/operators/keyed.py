@@ -71,6 +71,23 @@ def broadcast_lookup(df: DataFrame, small: DataFrame, key: str, max_rows: int =
     return df.join(right, key, "left")
 
 
+def join_counted(df: DataFrame, per_key: DataFrame, key: str, total: int, count: str = "n") -> DataFrame:
+    """Inner join with a table of one row per key that counts the key's rows in ``df``.
+
+    No task gets a hot key's rows: keys that hold more than one shuffle partition's share of the
+    ``total`` rows, fewer than there are partitions, are copied to every task, and their rows are
+    dealt out by their other columns. ``count`` names the column with the counts; ``df`` has no null keys.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.col(count) > total / parts
+    found = F.struct(*[c for c in per_key.columns if c != key])
+    dealt = df.join(F.broadcast(per_key.where(hot).select(key, found.alias("_hot"))), key, "left")
+    dealt = dealt.withColumn("_deal", F.when(F.col("_hot").isNull(), F.xxhash64(key)).otherwise(F.xxhash64(*df.columns)))
+    rest = per_key.where(~hot).select(key, found.alias("_rest"), F.xxhash64(key).alias("_deal"))
+    joined = dealt.join(rest, [key, "_deal"], "left").withColumn("_found", F.coalesce("_hot", "_rest"))
+    return joined.where("_found is not null").select(*df.columns, "_found.*")
+
+
 # --- aggregations --------------------------------------------------------------------------
 
 

@@ -19,7 +19,7 @@ from linkrank.operators import pagerank as PR
 from linkrank.operators.components import connected_components
 from linkrank.operators.graph import Graph
 from linkrank.operators.keyed import partition_profile as rows_per_partition
-from linkrank.operators.keyed import top_k
+from linkrank.operators.keyed import join_counted, top_k
 from linkrank.operators.numbering import dense_index
 from linkrank.operators.walks import random_walk_visits
 from linkrank.session import fresh_dir
@@ -375,7 +375,8 @@ def crawl_islands(spark: SparkSession, folder: str) -> DataFrame:
     named = g.vertices.select("id").join(islands, "id", "left").select(
         F.col("id").alias("page"), F.coalesce("component", "id").alias("island")
     )
-    return named.join(named.groupBy("island").agg(F.count("*").alias("pages")), "island").select("page", "island", "pages")
+    sizes = named.groupBy("island").agg(F.count("*").alias("pages"))
+    return join_counted(named, sizes, "island", g.vertices.count(), "pages").select("page", "island", "pages")
 
 
 def outlink_dump_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

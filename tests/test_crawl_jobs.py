@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import inlink_frame
 from linkrank.operators.components import connected_components
 from linkrank.operators.graph import Graph
+from linkrank.operators.keyed import join_counted
 from linkrank.operators.walks import random_walk_visits
 from linkrank.plans import cells, ranking
 from linkrank.sources.inlinks import read_inlinks
@@ -51,6 +53,21 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r["id"]: r["component"] for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_the_links_of_a_hub_are_spread_over_the_tasks(spark):
+    links = spark.range(40_000).select(F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")).alias("u"), F.col("id").alias("v"))
+    per_vertex = links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = join_counted(links, per_vertex, "u", 40_000).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert len(joined) == 40_000 and all(r["m"] == r["u"] or r["u"] == 0 and r["m"] == 0 for r in joined)
+    assert max(Counter(r["task"] for r in joined).values()) < 2 * 40_000 / 4
+
+
 def test_out_link_lines_hold_the_graph(spark, folder, tmp_path):
     index, edges = python_graph(folder)
     names = list(index)
