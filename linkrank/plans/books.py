@@ -6,10 +6,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import keyed as K
+from linkrank.operators.merging import merge_by_key as merged_values
 from linkrank.sources.tables import SCHEMAS, read_table
 
 
@@ -89,6 +92,34 @@ def book_mean_sales(spark: SparkSession, folder: str) -> DataFrame:
     return K.mean_by_key(counted_sales(spark, folder), "title", "copies", "mean_copies")
 
 
+def best_three(a: list[dict], b: list[dict]) -> list[dict]:
+    """The three best sales of two lists: most copies first, then the earlier day, unknown days last."""
+    return sorted(a + b, key=lambda s: (-s["copies"], s["sale_day"] is None, s["sale_day"]))[:3]
+
+
+def merge_by_key(spark: SparkSession, folder: str, merge: Callable[[list, list], list] = best_three) -> DataFrame:
+    """``(title, best_copies, best_days)``: the sales lists of each title merged by the caller's function."""
+    sales = counted_sales(spark, folder).select("title", F.array(F.struct("copies", "sale_day")).alias("sales"))
+    merged = merged_values(sales, "title", "sales", merge)
+    return merged.select("title", F.col("sales.copies").alias("best_copies"), F.col("sales.sale_day").alias("best_days"))
+
+
+def book_stock_now(spark: SparkSession, folder: str) -> DataFrame:
+    """``(title, counted_on, on_hand, sold_since, remaining)``: last stock-takes against the sales since.
+
+    Sales are summed per day before they meet the stock-takes, so a best-seller brings few rows.
+    """
+    counts = read_table(spark, folder, "stock_counts").where("title is not null and on_hand is not null")
+    last = counts.groupBy("title").agg(F.max(F.struct("counted_on", (-F.col("on_hand")).alias("less"))).alias("l"))
+    last = last.select("title", "l.counted_on", (-F.col("l.less")).alias("on_hand"))
+    daily = counted_sales(spark, folder).groupBy("title", "sale_day").agg(F.sum("copies").alias("copies"))
+    since = F.when(F.col("counted_on").isNull() | (F.col("sale_day") > F.col("counted_on")), F.col("copies"))
+    sold = daily.join(last, "title", "full").groupBy("title", "counted_on", "on_hand").agg(
+        F.coalesce(F.sum(since), F.lit(0).cast("bigint")).alias("sold_since")
+    )
+    return sold.withColumn("remaining", F.col("on_hand") - F.col("sold_since"))
+
+
 def approx_copies_median(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """``(title, median_copies)``: an approximate median from a mergeable quantile sketch.
 

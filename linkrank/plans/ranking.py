@@ -8,8 +8,9 @@ checkpoint folder) and return what they wrote, read back. Page names are the ver
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import percent, percent_label, report_line
@@ -17,13 +18,14 @@ from linkrank.operators import graph as G
 from linkrank.operators import refresh, storage, stored_graph
 from linkrank.operators import pagerank as PR
 from linkrank.operators.components import connected_components
+from linkrank.operators.distances import steps_from
 from linkrank.operators.graph import Graph
 from linkrank.operators.keyed import partition_profile as rows_per_partition
 from linkrank.operators.keyed import join_counted, top_k
 from linkrank.operators.numbering import dense_index
 from linkrank.operators.walks import random_walk_visits
 from linkrank.session import fresh_dir
-from linkrank.sources.files import read_ordered_lines
+from linkrank.sources.files import read_ordered_lines, write_routed
 from linkrank.sources.inlinks import inlink_edges, line_audit, occurrences, read_inlinks
 from linkrank.sources.snapshots import load_ranks, save_ranks
 from linkrank.sources.tables import read_table, spread
@@ -379,6 +381,50 @@ def crawl_islands(spark: SparkSession, folder: str) -> DataFrame:
     return join_counted(named, sizes, "island", g.vertices.count(), "pages").select("page", "island", "pages")
 
 
+def click_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """``(page, clicks)``: the fewest clicks from the home page to each page, null where no links lead.
+
+    The home page is the one with most in-links, the first by name if several have as many.
+    """
+    g = load_graph(spark, folder)
+    home = g.vertices.orderBy(F.desc("in_degree"), "id").limit(1)
+    return g.vertices.select("id").join(steps_from(g.edges, home), "id", "left").select(
+        F.col("id").alias("page"), F.col("steps").alias("clicks")
+    )
+
+
+def code_point_sum(name: Column) -> Column:
+    """The sum of a text's Unicode code points."""
+    return F.aggregate(F.split(name, ""), F.lit(0).cast("bigint"), lambda total, char: total + F.ascii(char))
+
+
+def site_routed_graph(
+    spark: SparkSession, folder: str, route: Callable[[Column], Column] = code_point_sum, parts: int = 10, out: str | None = None
+) -> DataFrame:
+    """``(partition, pages, edges, inner_edges)``: store the graph with each web site in one partition.
+
+    ``route`` gives a site's number, which counts modulo ``parts``; a page's site is its name up to the
+    last ``-``. Edges lie with their source. ``inner_edges`` lead to a page of the same partition.
+    """
+    out = out or fresh_dir(spark, "sites")
+    g = load_graph(spark, folder)
+    number = lambda page: route(F.regexp_replace(page, r"-[^-]*\z", ""))
+    files = -(-spark.sparkContext.defaultParallelism // parts)
+    write_routed(g.vertices.select("id"), f"{out}/pages", number("id"), parts, files)
+    # Stored first: a rule outside generated code would hold each edge of a line with all the line's tokens.
+    g.edges.select("src", "dst").write.parquet(f"{out}/unrouted")
+    write_routed(spark.read.parquet(f"{out}/unrouted"), f"{out}/edges", number("src"), parts, files)
+    pages = spark.read.schema("id string, partition int").parquet(f"{out}/pages")
+    edges = spark.read.schema("src string, dst string, partition int").parquet(f"{out}/edges")
+    inner = F.pmod(number("dst"), F.lit(parts)) == F.col("partition")
+    counts = (
+        spark.range(parts).select(F.col("id").cast("int").alias("partition"))
+        .join(pages.groupBy("partition").agg(F.count("*").alias("pages")), "partition", "left")
+        .join(edges.groupBy("partition").agg(F.count("*").alias("edges"), F.count_if(inner).alias("inner_edges")), "partition", "left")
+    )
+    return counts.na.fill(0)
+
+
 def outlink_dump_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """``(page, line)``: write one text line per page, its name and then the pages it links to."""
     out = out or fresh_dir(spark, "outlinks")

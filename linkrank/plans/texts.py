@@ -50,6 +50,24 @@ def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.005)
     return words(spark, folder).agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("words_estimate"))
 
 
+def text_search_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """``(word, path, count, files, weight)``: write and return a search index over the text files.
+
+    A word weighs more in a file the oftener it stands there and the fewer files hold it. Lines
+    listed twice count once; lines without a path belong to no file.
+    """
+    out = out or fresh_dir(spark, "search_index")
+    lines = text_lines(spark, folder).where("path is not null").groupBy("path", "line_no").agg(F.min("line").alias("line"))
+    found = lines.select("path", F.explode(space_words("line")).alias("word")).where("word <> ''")
+    found.groupBy("word", "path").agg(F.count("*").alias("count")).write.parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    total = text_lines(spark, folder).agg(F.countDistinct("path")).first()[0]
+    per_word = counts.groupBy("word").agg(F.count("*").alias("files"))
+    index = K.join_counted(counts, per_word, "word", counts.count(), "files")
+    index.withColumn("weight", F.col("count") * F.log(F.lit(total) / F.col("files"))).write.parquet(f"{out}/index")
+    return spark.read.parquet(f"{out}/index")
+
+
 def line_count_ab(spark: SparkSession, folder: str) -> DataFrame:
     """``(lines_a, lines_b)``: lines containing 'a' and lines containing 'b', in one scan."""
     return K.count_matching(text_lines(spark, folder), "line", {"lines_a": "a", "lines_b": "b"})

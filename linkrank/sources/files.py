@@ -50,3 +50,13 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("nth"))
     return spark.read.text(path).select(place.alias("line_no"), F.col("value").alias("line"))
+
+
+def write_routed(df: DataFrame, path: str, route: Column, parts: int, files: int = 1) -> None:
+    """Write each row into folder ``partition=k``, where ``k`` is ``route`` modulo ``parts``, never negative.
+
+    Every partition is written by ``files`` tasks of its own, which share its rows evenly.
+    """
+    routed = df.withColumn("partition", F.pmod(route, F.lit(parts)).cast("int"))
+    task = F.col("partition") * files + F.pmod(F.xxhash64(*df.columns), F.lit(files)).cast("int")
+    routed.repartitionById(parts * files, task).write.partitionBy("partition").parquet(path)
