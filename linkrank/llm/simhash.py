@@ -75,7 +75,7 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
         .select("other", "half", F.col("bits").bitwiseXOR(F.col("mask")).alias("bits"))
     )
     near = F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= max_bits
-    met = filed.alias("f").join(
+    met = filed.hint("merge").alias("f").join(
         probes.alias("p"),
         (F.col("f.half") == F.col("p.half")) & (F.col("f.bits") == F.col("p.bits")) & (F.col("fp") < F.col("other")) & near,
     )
@@ -90,15 +90,16 @@ def near_duplicate_groups(
     Rows belong together when a chain of fingerprints, each within ``max_bits`` bits of the next,
     joins them. Texts without a word (null, empty, blank) have fingerprint 0 and form a group like
     any other. Equal fingerprints are compared once, whatever the number of rows that share them.
-    Rows with a null id keep their fingerprint and group; repeated rows are kept.
+    Rows with a null id keep their fingerprint and group; repeated rows are kept. All joins meet
+    in shuffles: broadcasts of fingerprints would fill the driver's memory as the corpus grows.
     """
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), simhash_column(F.col(text_col), shingle_words).alias("fp")).checkpoint()
     distinct = rows.groupBy("fp").agg(F.min("id").alias("low"))
     groups = connected_components(close_fingerprints(distinct, max_bits), "a", "b")
-    chained = distinct.join(groups.withColumnRenamed("id", "fp"), "fp", "left").select(
+    chained = distinct.join(groups.withColumnRenamed("id", "fp").hint("merge"), "fp", "left").select(
         "fp", "low", F.coalesce("component", "fp").alias("root")
     )
     lowest = chained.groupBy("root").agg(F.min("low").alias("component"))
-    named = chained.join(lowest, "root").select("fp", "component")
-    return rows.join(named, "fp").select("id", "fp", "component")
+    named = chained.join(lowest.hint("merge"), "root").select("fp", "component")
+    return rows.join(named.hint("merge"), "fp").select("id", "fp", "component")

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from linkrank.operators.keyed import join_counted
 from linkrank.session import shared_dir
 
+_FEW_LINKS = 2_000_000  # one task can join them, should all meet at one vertex
+
 
 def _to_lowest(links: DataFrame, total: int, larger_only: bool) -> DataFrame:
     """Link the neighbours of every vertex, and the vertex itself, to the lowest of them.
 
-    ``total`` is the number of links or more; most of them may meet at one vertex.
+    ``total`` is the number of links or more; most of them may meet at one vertex. No join sends
+    a table that grows with the links through the driver, as a broadcast would.
     """
     lowest = links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("u", "m"))
-    moved = join_counted(links, lowest, "u", total)
+    moved = join_counted(links, lowest, "u", total) if total > _FEW_LINKS else links.join(lowest.hint("merge"), "u")
     if larger_only:
         return moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
     moved = moved.select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -45,5 +48,5 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
         links = _to_lowest(larger, 2 * row[0], larger_only=False).checkpoint()
     members = links.select(F.col("u").alias("id"), F.col("v").alias("component"))
     roots = links.select(F.col("v").alias("id")).union(vertices).distinct()
-    alone = roots.join(members, "id", "left_anti").select("id", F.col("id").alias("component"))
+    alone = roots.join(members.hint("merge"), "id", "left_anti").select("id", F.col("id").alias("component"))
     return members.union(alone)

@@ -96,6 +96,12 @@ def test_near_duplicate_groups(spark):
 
 
 # The credentials below are made up for these tests.
+def test_near_duplicates_send_no_table_through_the_driver(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four five six"), (3, None)], "doc_id bigint, text string")
+    rows = simhash.near_duplicate_groups(docs)
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_secrets_of_fixed_patterns():
     text = "é token = \"abc\" PASSWORD:'hunter2hunter2' api_key=12345 AKIA" + "Q7" * 8 + " AKIA12 " + "ab12" * 6 + " " + "f" * 23
     found = [(s.kind, text[s.start : s.end]) for s in credentials.find_secrets(text)]
