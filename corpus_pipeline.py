@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     keyed = numbered.select(F.struct("doc_id", "_row").alias("_key"), "text")
     groups = simhash.near_duplicate_groups(keyed, "_key", shingle_words=3, max_bits=3)
     kept = groups.where("id._row = component._row").select("id._row")
-    return numbered.join(kept, "_row", "left_semi").drop("_row")
+    return numbered.join(kept.hint("merge"), "_row", "left_semi").drop("_row")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
