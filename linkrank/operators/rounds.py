@@ -1,17 +1,9 @@
-"""Rank-conserving PageRank with several rounds in one Spark job.
+"""Values that pages hand on along their links, with several steps in one Spark job.
 
-A round needs the rank held by dangling pages, a total over all pages, so a plain loop waits for
-one number after every round. But the rule is linear. Let a step hand every page's value on along
-its links, damped, and let ``y_k`` be the start value ``1/N`` after ``k`` steps. Steps that begin
-with the ranks ``z_0`` of some round give ``z_k`` in the same way, without any total, and
+A step hands every page's value on to the pages it links to, damped and in equal shares. One job
+takes a block of steps and keeps each page's value after every one.
 
-    ranks t rounds later = z_t + g_t * y_0 + g_(t-1) * y_1 + ... + g_1 * y_(t-1)
-
-with ``g_j = 1 - damping + damping * (dangling rank before the j-th of these rounds)``. So one job
-takes a block of steps and keeps each page's value after every one. The ranks, their changes and
-the numbers ``g_j`` follow from the stored values. The next block begins with the last ranks.
-
-Plan shape. Pages are numbered, so that rounds move numbers instead of names. The links are
+Plan shape. Pages are numbered, so that steps move numbers instead of names. The links are
 stored once, bucketed by source, with one row per page that hands on its earlier values. A page
 with very many links is split into parts that lie in different buckets, and its value is copied
 to each; there are fewer than ``4 * partitions`` further parts. A step reads the state once, and
@@ -23,7 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators import storage
@@ -99,61 +91,3 @@ def take_steps(table: LinkTable, state: DataFrame, steps: int, damping: float) -
             F.max("degree").alias("degree"), *kept, (damping * F.sum(F.col("weight") * F.col("share"))).alias(names[-1])
         )
     return state
-
-
-def _weighted(z: str, factors: list[float]) -> Column:
-    """``z`` plus ``y0, y1, ...`` times the factors."""
-    value = F.col(z)
-    for k, g in enumerate(factors):
-        value = value + F.lit(g) * F.col(f"y{k}")
-    return value
-
-
-def _observed(values: DataFrame, columns: list[str], path: str) -> dict[str, tuple[float, float]]:
-    """Write ``values``; for each column return its total and the part held by dangling pages."""
-    seen = Observation()
-    dangling = F.col("degree") == 0
-    sums = [F.sum(c).alias(f"all_{c}") for c in columns] + [F.sum(F.when(dangling, F.col(c))).alias(f"dangling_{c}") for c in columns]
-    values.observe(seen, *sums).write.parquet(path)
-    return {c: (seen.get[f"all_{c}"] or 0.0, seen.get[f"dangling_{c}"] or 0.0) for c in columns}
-
-
-def rank_in_blocks(
-    spark: SparkSession, table: LinkTable, vertices: int, damping: float, teleport: float, rounds: int,
-    tol: float | None, workdir: str, block: int = 5,
-) -> tuple[DataFrame, list[tuple[int, float]], float]:
-    """``(ranks, trace, total)`` after ``rounds`` rounds, or after the first with a change below ``tol``.
-
-    ``trace`` lists each round and the sum of all ranks' changes in it. Every job takes ``block``
-    rounds; those after the one that ends the run are left out of the result.
-    """
-    z, y = [f"z{k}" for k in range(block + 1)], [f"y{k}" for k in range(block)]
-    state = table.pages.select("page", "degree", F.lit(1.0 / vertices).alias("z0"))
-    trace: list[tuple[int, float]] = []
-    start_sums: dict = {}
-    first = None
-    while True:
-        values, path = take_steps(table, state, block, damping), f"{workdir}/steps-{len(trace):05d}"
-        if first is None:
-            values = values.select("*", *[F.col(a).alias(b) for a, b in zip(z, y)])
-        else:
-            values = values.join(first, "page")
-        sums = _observed(values, z, path)
-        start_sums = start_sums or {b: sums[a] for a, b in zip(z, y)}
-        stored = spark.read.parquet(path)
-        first = first or stored.select("page", *y)
-
-        given: list[float] = []  # g_1, g_2, ...
-        totals, ranks = [sums["z0"]], [F.col("z0")]
-        for name in z[1:]:
-            given.append(teleport + damping * totals[-1][1])
-            factors = given[::-1]
-            totals.append(tuple(sums[name][i] + sum(g * start_sums[b][i] for g, b in zip(factors, y)) for i in (0, 1)))
-            ranks.append(_weighted(name, factors))
-        changes = stored.agg(*[F.sum(F.abs(b - a)) for a, b in zip(ranks, ranks[1:])]).first()
-        for k, change in enumerate(changes, 1):
-            trace.append((len(trace) + 1, float(change)))
-            if len(trace) == rounds or (tol is not None and change < tol):
-                named = stored.select("page", ranks[k].alias("rank")).join(table.pages, "page").select("id", "rank")
-                return named, trace, totals[k][0]
-        state = stored.select("page", "degree", ranks[-1].alias("z0"))

@@ -1,4 +1,4 @@
-"""Several PageRank rounds per job give what single rounds give."""
+"""Rounds over numbered pages give what rounds over page names give."""
 
 import random
 
@@ -9,7 +9,7 @@ from linkrank.operators import pagerank as PR
 
 
 def both(g, **kw):
-    """The same run in blocks, and round by round with a state of every round."""
+    """The same run over page numbers, and over names with a snapshot of every round."""
     return PR.pagerank(g, **kw), PR.pagerank(g, keep_snapshots=True, **kw)
 
 
