@@ -13,13 +13,19 @@ of a target is the number of sources listed after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from linkrank.functions.text import tokens
 from linkrank.operators.graph import Graph
 from linkrank.operators.keyed import side_by_side
 
+_POSITIONS = Decimal(2**31)  # more than a line has tokens
+_NO_LINE = Decimal(-(2**63) - 1)  # below every line number
+
 
 def line_tokens(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
     """``(line_no, t)``: the token array of every line (empty for a blank line)."""
@@ -50,18 +56,37 @@ def inlink_edges(lines: DataFrame, line: str = "line", order: str = "line_no") -
     return pairs.where(F.col("src").isNotNull()).select("src", "dst", "line_no", (F.col("i") + 1).alias("pos"))
 
 
+def _place(line_no: str, pos: str) -> Column:
+    """One number that orders tokens by line and position; a null line comes first.
+
+    Spark keeps the lowest number of each page in a hash table. For the lowest struct it would
+    sort all tokens of a task, which takes memory for each token instead of each page.
+    """
+    line = F.coalesce(F.col(line_no).cast("decimal(20,0)"), F.lit(_NO_LINE).cast("decimal(20,0)"))
+    return (line * F.lit(_POSITIONS).cast("decimal(10,0)") + F.col(pos)).cast("decimal(38,0)")
+
+
+def _line_and_pos(place: str) -> tuple[Column, Column]:
+    """The line and the position that make up a place."""
+    pos = F.pmod(F.col(place), F.lit(_POSITIONS).cast("decimal(38,0)"))
+    line = ((F.col(place) - pos) / F.lit(_POSITIONS).cast("decimal(10,0)")).cast("decimal(20,0)")
+    return F.when(line > F.lit(_NO_LINE).cast("decimal(20,0)"), line).cast("bigint"), pos.cast("int")
+
+
 def inlink_vertices(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
     """``(id, first_line, first_pos, in_degree, out_degree)`` for every distinct token."""
     occ = occurrences(lines, line, order)
+    whole = occ.schema["line_no"].dataType == LongType()
     agg = occ.groupBy("id").agg(
-        F.min(F.struct("line_no", "pos")).alias("f"),
+        F.min(_place("line_no", "pos") if whole else F.struct("line_no", "pos")).alias("f"),
         F.coalesce(F.sum("listed"), F.lit(0)).cast("bigint").alias("in_degree"),
         F.count_if(F.col("pos") > 0).alias("out_degree"),
     )
+    first_line, first_pos = _line_and_pos("f") if whole else (F.col("f.line_no"), F.col("f.pos"))
     return agg.select(
         "id",
-        F.col("f.line_no").alias("first_line"),
-        F.col("f.pos").alias("first_pos"),
+        first_line.alias("first_line"),
+        first_pos.alias("first_pos"),
         "in_degree",
         "out_degree",
     )

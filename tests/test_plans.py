@@ -6,6 +6,7 @@ from helpers import EDGE_CASES, inlink_graph
 from linkrank.operators import keyed as K
 from linkrank.operators import pagerank as PR
 from linkrank.operators.graph import with_out_degree
+from linkrank.sources.inlinks import inlink_vertices
 
 
 def plan_text(df) -> str:
@@ -32,3 +33,16 @@ def test_top_k_avoids_a_full_sort(spark):
     df = spark.range(100000).select((F.col("id") * 7919 % 100003).alias("v"))
     text = plan_text(K.take(df, 10, [F.desc("v")]))
     assert "TakeOrderedAndProject" in text
+
+
+def test_rounds_move_page_numbers_instead_of_names(spark):
+    with PR.edge_tables(inlink_graph(spark, EDGE_CASES)) as links:
+        assert links.light.dtypes[:2] == links.heavy.dtypes[:2] == [("src", "bigint"), ("dst", "bigint")]
+
+
+def test_first_places_of_pages_are_found_without_sorting_tokens(spark):
+    rows = [(-5, "A B A"), (2**63 - 1, "D C"), (-(2**63), "E B B")]
+    pages = inlink_vertices(spark.createDataFrame(rows, "line_no bigint, line string"))
+    assert "SortAggregate" not in plan_text(pages)
+    first = {r["id"]: (r["first_line"], r["first_pos"]) for r in pages.collect()}
+    assert first == {"A": (-5, 0), "B": (-(2**63), 1), "C": (2**63 - 1, 1), "D": (2**63 - 1, 0), "E": (-(2**63), 0)}
