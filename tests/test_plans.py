@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from helpers import EDGE_CASES, inlink_graph
 from linkrank.operators import keyed as K
 from linkrank.operators import pagerank as PR
+from linkrank.operators.distances import follow, store_edges
 from linkrank.operators.graph import with_out_degree
 from linkrank.sources.inlinks import inlink_vertices
 
@@ -46,3 +47,16 @@ def test_first_places_of_pages_are_found_without_sorting_tokens(spark):
     assert "SortAggregate" not in plan_text(pages)
     first = {r["id"]: (r["first_line"], r["first_pos"]) for r in pages.collect()}
     assert first == {"A": (-5, 0), "B": (-(2**63), 1), "C": (2**63 - 1, 1), "D": (2**63 - 1, 0), "E": (-(2**63), 0)}
+
+
+def test_stored_edges_stay_in_place_when_they_are_followed(spark, tmp_path):
+    pairs = [("a", "b"), ("a", "b"), ("b", "c"), ("c", "c"), ("d", "a")]
+    edges = store_edges(spark.createDataFrame(pairs, "src string, dst string"), str(tmp_path / "edges"))
+    found = follow(edges, spark.createDataFrame([("a",), ("b",)], "id string"))
+    assert {r["id"] for r in found.collect()} == {"b", "c"}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(found.select("id"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert text.count("Exchange hashpartitioning") == 2, text  # the vertices, and what they lead to
