@@ -278,7 +278,7 @@ def rank_percentages(spark: SparkSession, folder: str) -> DataFrame:
 def rank_total(spark: SparkSession, folder: str) -> DataFrame:
     """``(variant, total)``: the rank mass after 15 rounds of each rule."""
     g = load_graph(spark, folder)
-    with PR.edge_tables(g) as links:
+    with PR.rank_blocks(g) as links:
         conserve = PR.pagerank(g, DAMPING, ROUNDS, links=links).ranks
         drop = PR.pagerank_drop(g, DAMPING, ROUNDS, links=links).ranks
     totals = [PR.rank_total(r).select(F.lit(v).alias("variant"), "total") for v, r in (("conserve", conserve), ("drop", drop))]
@@ -288,7 +288,7 @@ def rank_total(spark: SparkSession, folder: str) -> DataFrame:
 def pagerank_variants_compare(spark: SparkSession, folder: str) -> DataFrame:
     """``(page, rank_conserve, rank_drop, diff)``; the drop columns are null for lost pages."""
     g = load_graph(spark, folder)
-    with PR.edge_tables(g) as links:
+    with PR.rank_blocks(g) as links:
         conserve = PR.pagerank(g, DAMPING, ROUNDS, links=links).ranks.withColumnRenamed("rank", "rank_conserve")
         drop = PR.pagerank_drop(g, DAMPING, ROUNDS, links=links).ranks.withColumnRenamed("rank", "rank_drop")
     both = conserve.join(drop, "id", "left")
@@ -346,7 +346,7 @@ def pagerank_boosted_snapshot_resume(spark: SparkSession, folder: str, out: str
     """
     out = out or fresh_dir(spark, "boosted_snapshot")
     g = load_graph(spark, folder)
-    with PR.edge_tables(g) as links:
+    with PR.rank_blocks(g) as links:
         run = PR.pagerank_boosted(g, DAMPING, ROUNDS, links=links)
         save_ranks(run.ranks, f"{out}/snapshot")
         snap = load_ranks(spark, f"{out}/snapshot")
