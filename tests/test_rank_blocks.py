@@ -26,3 +26,18 @@ def test_links_of_a_large_page_in_several_rows(spark, monkeypatch, run):
     with PR.rank_blocks(g) as links:
         assert links.links.count() > links.links.select("block").distinct().count()
     assert as_dict(run(g, iterations=3).ranks) == pytest.approx(as_dict(run(g, iterations=3, keep_snapshots=True).ranks), abs=1e-15)
+
+
+def test_changes_move_only_from_blocks_that_pass_them_on(spark):
+    g = edge_graph(spark, [("A", "B"), ("B", "C"), ("B", "D"), ("X", "Y")])
+    g = Graph(g.vertices.repartition(4, "id"), g.edges)  # several blocks
+    start = spark.createDataFrame([("A", 2.0, 1.0), ("X", 2.0, 1e-9)], "id string, weight double, change double")
+    with PR.rank_blocks(g) as links:
+        state = links.changes(start)
+        for followed in (1, 2, 0):
+            state = links.pass_on(state, 0.5, 1e-6).localCheckpoint()
+            rows = state.collect()
+            assert sum(r["followed"] for r in rows) == followed
+            assert sum(r["followed"] > 0 for r in rows) == min(followed, 1)
+        assert as_dict(links.named(state.select("block", state["weight"].alias("rank")))) == {"A": 3, "B": 0.5, "C": 0.125, "D": 0.125, "X": 2, "Y": 0}
+        assert sum(sum(r["held"]) for r in rows) == 1e-9
