@@ -151,6 +151,12 @@ class NumberedLinks(EdgeTables):
         return ranks.withColumnRenamed("id", "page").join(self.pages, "page").select("id", "rank")
 
 
+def _known_degrees(g: Graph) -> DataFrame:
+    """``(id, out_degree)`` and, if the vertices of ``g`` come with both degrees, ``in_degree``."""
+    both = {"in_degree", "out_degree"} <= set(g.vertices.columns)
+    return g.vertices.select("id", "out_degree", "in_degree") if both else with_out_degree(g)
+
+
 @contextmanager
 def edge_tables(g: Graph) -> Iterator[NumberedLinks]:
     """Store the edges of ``g`` once for several runs, which take them as ``links``."""
@@ -169,7 +175,8 @@ def rank_blocks(g: Graph) -> Iterator[RankBlocks]:
     """Store the links of ``g`` in blocks once for several runs, which take them as ``links``."""
     spark = g.vertices.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = RankBlocks(with_out_degree(g), g.edges, partitions, fresh_dir(spark, "links"))
+    with storage.brief_shuffles(spark):
+        links = RankBlocks(_known_degrees(g), g.edges, partitions, fresh_dir(spark, "links"))
     try:
         yield links
     finally:
@@ -221,6 +228,11 @@ def _mass(state: DataFrame) -> float:
     return float(row[0] or 0.0)
 
 
+def _least_rank(n: int, damping: float, mass: float, dangling: str) -> float:
+    """What a round gives to every vertex, whatever links to it."""
+    return (damping * mass / n if dangling == REDISTRIBUTE else 0.0) + teleport(damping) / n
+
+
 def _step(
     links: EdgeTables | RankBlocks,
     state: DataFrame,
@@ -228,13 +240,16 @@ def _step(
     damping: float,
     mass: float,
     dangling: str,
+    unlinked: float | None = None,
 ) -> DataFrame:
-    """One synchronous round as a lazy plan; the result carries ``prev`` for the L1 change."""
+    """One synchronous round as a lazy plan; the result carries ``prev`` for the L1 change.
+
+    ``unlinked`` is the rank of all vertices without in-edges, see ``RankBlocks.step``.
+    """
     if isinstance(links, RankBlocks):
         if dangling not in (REDISTRIBUTE, DROP):
             raise ValueError(f"unknown dangling rule {dangling!r}")
-        spread = damping * mass / n if dangling == REDISTRIBUTE else 0.0
-        return links.step(state, damping, spread + teleport(damping) / n, dangling == DROP)
+        return links.step(state, damping, _least_rank(n, damping, mass, dangling), dangling == DROP, unlinked)
     shares = state.where(F.col("out_degree") > 0).select(
         F.col("id").alias("src"), "out_degree", (F.col("rank") / F.col("out_degree")).alias("share")
     )
@@ -330,7 +345,7 @@ def run_pagerank(
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if resume:
         _check_settings(spark, workdir, {"damping": damping, "dangling": dangling})
-    deg = with_out_degree(g)
+    deg = _known_degrees(g)
     if "out_degree" not in g.vertices.columns:  # stored vertex tables have their degrees
         deg.write.parquet(degrees := storage.new_attempt(f"{workdir}/degrees"))
         deg = spark.read.schema("id string, out_degree bigint").parquet(degrees)
@@ -344,7 +359,8 @@ def run_pagerank(
     own = None
     if links is None and not (resume or keep_snapshots):
         if start is None:
-            links = own = RankBlocks(deg, g.edges, partitions, workdir)
+            with storage.brief_shuffles(spark):
+                links = own = RankBlocks(deg, g.edges, partitions, workdir)
         else:
             links = own = NumberedLinks(deg, g.edges, e, partitions, storage.new_attempt(f"{workdir}/links"))
     named = lambda state: state.select("id", "rank")
@@ -373,21 +389,24 @@ def run_pagerank(
     last: dict = {"l1": None, "total": None}
     k, path = k0, ""
     budget = max_rounds_this_run if max_rounds_this_run is not None else iterations
+    unlinked = None  # the first round may start from any ranks
     try:
-        while k < iterations and budget > 0:
-            k += 1
-            budget -= 1
-            old, path = path, _round_path(workdir, k)
-            last = _write_round(_step(links, state, n, damping, mass, dangling), path, k, partitions)
-            if not keep_snapshots and old:
-                spark.sql(f"DROP TABLE IF EXISTS {storage.table_name(old)}")
-                storage.remove(spark, old)
-            state = spark.table(storage.table_name(path))
-            mass = float(last["mass"])
-            trace.append((k, float(last["l1"])))
-            log.info("pagerank round %d: l1=%.3e total=%.12f rows=%d", k, last["l1"], last["total"], last["rows"])
-            if tol is not None and last["l1"] < tol:
-                break
+        with storage.brief_shuffles(spark):
+            while k < iterations and budget > 0:
+                k += 1
+                budget -= 1
+                old, path = path, _round_path(workdir, k)
+                last = _write_round(_step(links, state, n, damping, mass, dangling, unlinked), path, k, partitions)
+                unlinked = math.nan if dangling == DROP else _least_rank(n, damping, mass, dangling)
+                if not keep_snapshots and old:
+                    spark.sql(f"DROP TABLE IF EXISTS {storage.table_name(old)}")
+                    storage.remove(spark, old)
+                state = spark.table(storage.table_name(path))
+                mass = float(last["mass"])
+                trace.append((k, float(last["l1"])))
+                log.info("pagerank round %d: l1=%.3e total=%.12f rows=%d", k, last["l1"], last["total"], last["rows"])
+                if tol is not None and last["l1"] < tol:
+                    break
     finally:
         if own:
             own.release()

@@ -7,10 +7,15 @@ Plan shape. A round joins every block's ranks to its links in place, sums what i
 each target and sends every other block one row of bare sums. Which pages the sums are for is
 stored with the block that receives them and does not travel. The links of a page with very many
 lie in several rows, by target, so that no row grows with the largest page.
+
+Pages that nothing links to all hold the same rank after any round. Their links lie in rows of
+their own, which later rounds need not follow: what such pages give is that rank times a number
+stored with the receiving page.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +28,9 @@ from linkrank.operators import storage
 _BITS = 16  # of a page number tell its place in the block
 _ROW_LINKS = 1 << 18  # a page with more links has them in several rows
 
-_LINKS = "block bigint, sender bigint, sources binary, weights binary, starts binary, to array<bigint>, ends array<int>, places array<binary>"
+_LINKS = "block bigint, sender bigint, linked boolean, sources binary, weights binary, starts binary, to array<bigint>, ends array<int>, places array<binary>"
 _SUMS = "block bigint, sender bigint, sums binary"
+_STEADY = "block bigint, steady array<double>"
 _RANKS = "block bigint, rank array<double>, l1 double, mass double, total double, rows bigint"
 _CHANGES = "block bigint, weight array<double>, rank array<double>, held array<double>, change double, followed bigint"
 
@@ -38,7 +44,7 @@ def _pack(links: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.diff(targets >> _BITS, prepend=-1))
     places = (targets & ((1 << _BITS) - 1)).astype(np.uint16)
     return pa.table({
-        "block": links["block"][:1], "sender": links["sender"][:1],
+        "block": links["block"][:1], "sender": links["sender"][:1], "linked": links["linked"][:1],
         "sources": [(src & ((1 << _BITS) - 1)).astype(np.uint16).tobytes()],
         "weights": [links["weight"].to_numpy().tobytes()],
         "starts": [starts.astype(np.int32).tobytes()],
@@ -48,6 +54,15 @@ def _pack(links: pa.Table) -> pa.Table:
     })
 
 
+def _by_byte(values: np.ndarray) -> bytes:
+    """Doubles as all their first bytes, then all their second ones and so on, which compress better."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _doubles(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.float64).ravel()
+
+
 def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What the pages of each row give to their targets; NaN where no source holds a rank."""
     for batch in batches:
@@ -61,7 +76,7 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums[np.logical_and.reduceat(lost, starts)] = np.nan
             parts = np.split(sums, batch["ends"][i].values.to_numpy()[:-1])
             yield pa.RecordBatch.from_pydict({
-                "block": batch["to"][i].values, "sender": pa.repeat(batch["sender"][i], len(parts)), "sums": [part.tobytes() for part in parts],
+                "block": batch["to"][i].values, "sender": pa.repeat(batch["sender"][i], len(parts)), "sums": [_by_byte(part) for part in parts],
             })
 
 
@@ -71,7 +86,7 @@ def _gather(sums: pa.Table, kept: pa.Table, size: int) -> tuple[np.ndarray, np.n
     places = dict(zip(kept["sender"][0].as_py() or [], kept["places"][0].values or []))
     sums = sums.sort_by("sender")
     for sender, values in zip(sums["sender"].to_pylist(), sums["sums"].to_pylist()):
-        at, values = np.frombuffer(places[sender].as_buffer(), np.uint16), np.frombuffer(values)
+        at, values = np.frombuffer(places[sender].as_buffer(), np.uint16), _doubles(values)
         held = ~np.isnan(values)
         total[at[held]] += values[held]
         reached[at[held]] = True
@@ -81,25 +96,30 @@ def _gather(sums: pa.Table, kept: pa.Table, size: int) -> tuple[np.ndarray, np.n
 class RankBlocks:
     """The stored links of a graph in blocks, and ``pages(page, id, out_degree)`` to tell the names.
 
-    The pages outlast the links, since the ranks get their names from them.
+    The pages outlast the links, since the ranks get their names from them. ``deg`` has the pages'
+    ``id``, ``out_degree`` and, if known, ``in_degree``.
     """
 
     def __init__(self, deg: DataFrame, edges: DataFrame, partitions: int, workdir: str):
         spark = deg.sparkSession
         self.partitions, self.path = partitions, storage.new_attempt(f"{workdir}/links")
         pages = storage.new_attempt(f"{workdir}/pages")
-        deg.select(F.monotonically_increasing_id().alias("page"), "id", "out_degree").write.parquet(pages)
-        self.pages = spark.read.schema("page bigint, id string, out_degree bigint").parquet(pages)
+        linked = F.lit(True)
+        if "in_degree" in deg.columns:
+            # One after the other, so that blocks of pages with equal ranks take next to no space.
+            linked, deg = F.col("in_degree") > 0, deg.where("in_degree > 0").union(deg.where("in_degree = 0"))
+        deg.select(F.monotonically_increasing_id().alias("page"), "id", "out_degree", linked.alias("linked")).write.parquet(pages)
+        self.pages = spark.read.schema("page bigint, id string, out_degree bigint, linked boolean").parquet(pages)
         block = lambda page: F.shiftright(page, _BITS)
-        src = self.pages.where("out_degree > 0").select(F.col("id").alias("src"), F.col("page").alias("s"), "out_degree")
+        src = self.pages.where("out_degree > 0").select(F.col("id").alias("src"), F.col("page").alias("s"), "out_degree", "linked")
         dst = self.pages.select(F.col("id").alias("dst"), F.col("page").alias("d"))
         parts = F.ceil(F.col("out_degree") / _ROW_LINKS)
-        sender = F.shiftleft(block("s"), 20) + F.pmod(F.xxhash64(block("d")), parts)
+        sender = F.shiftleft(block("s"), 21) + F.shiftleft(F.col("linked").cast("bigint"), 20) + F.pmod(F.xxhash64(block("d")), parts)
         links = (
             edges.select("src", "dst").join(dst, "dst").join(src, "src")
-            .select(block("s").alias("block"), sender.alias("sender"), F.col("s").alias("src"), F.col("d").alias("dst"), "out_degree")
-            .repartition(partitions, "block").groupBy("block", "sender", "src", "dst", "out_degree").count()
-            .select("block", "sender", "src", "dst", (F.col("count") / F.col("out_degree")).alias("weight"))
+            .select(block("s").alias("block"), sender.alias("sender"), "linked", F.col("s").alias("src"), F.col("d").alias("dst"), "out_degree")
+            .repartition(partitions, "block").groupBy("block", "sender", "linked", "src", "dst", "out_degree").count()
+            .select("block", "sender", "linked", "src", "dst", (F.col("count") / F.col("out_degree")).alias("weight"))
         )
         self.links = self._store(links.groupBy("block", "sender").applyInArrow(_pack, _LINKS), "sent")
         inbox = self.links.select("sender", F.explode(F.arrays_zip("to", "places")).alias("m")).groupBy(F.col("m.to").alias("block")).agg(
@@ -110,6 +130,7 @@ class RankBlocks:
         self.blocks = self._store(
             blocks.join(inbox, "block", "left").select("block", "degree", "inbox.sender", "inbox.places").repartition(partitions, "block"), "received"
         )
+        self.steady = None
 
     def _store(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.path}/{name}"
@@ -119,7 +140,7 @@ class RankBlocks:
     def release(self) -> None:
         """Forget the links and delete their files, which no result reads."""
         spark = self.pages.sparkSession
-        for name in ("sent", "received"):
+        for name in ("sent", "received", "steady"):
             spark.sql(f"DROP TABLE IF EXISTS {storage.table_name(f'{self.path}/{name}')}")
         storage.remove(spark, self.path)
 
@@ -140,15 +161,37 @@ class RankBlocks:
         numbered = ranks.select((F.shiftleft("block", _BITS) + F.col("place")).alias("page"), "rank").hint("merge")
         return numbered.join(self.pages, "page").select("id", "rank")
 
-    def step(self, state: DataFrame, damping: float, base: float, drop: bool) -> DataFrame:
+    def _with_steady(self) -> DataFrame:
+        """The blocks, with what the pages that nothing links to give to each page if their rank is 1."""
+        if self.steady is None:
+
+            def receive(sums: pa.Table, kept: pa.Table) -> pa.Table:
+                return pa.table({"block": kept["block"][:1], "steady": [_gather(sums, kept, len(kept["degree"][0]))[0]]})
+
+            ones = F.array_repeat(F.lit(1.0), 1 << _BITS).alias("rank")
+            sums = self.links.where("not linked").select("*", ones).mapInArrow(_send, _SUMS)
+            given = sums.groupBy("block").cogroup(self.blocks.groupBy("block")).applyInArrow(receive, _STEADY)
+            self.steady = self._store(given, "steady")
+        return self.blocks.join(self.steady.hint("merge"), "block")
+
+    def step(self, state: DataFrame, damping: float, base: float, drop: bool, unlinked: float | None = None) -> DataFrame:
         """The ranks after a round, ``base`` plus the damped sums, with figures on every block.
 
-        With ``drop``, a page that gets nothing loses its rank for good.
+        With ``drop``, a page that gets nothing loses its rank for good. ``unlinked`` is the rank in
+        ``state`` of all pages that nothing links to, NaN if they hold none, None if they may differ.
         """
+        links, blocks = self.links, self.blocks
+        if unlinked is not None:
+            links = links.where("linked")
+            if not math.isnan(unlinked):
+                blocks = self._with_steady()
 
         def receive(sums: pa.Table, kept: pa.Table) -> pa.Table:
             old = kept["rank"][0].values.to_numpy()
             total, reached = _gather(sums, kept, len(old))
+            if "steady" in kept.column_names:
+                steady = kept["steady"][0].values.to_numpy()
+                total, reached = total + unlinked * steady, reached | (steady > 0)
             rank = damping * total + base
             if drop:
                 rank[~reached | np.isnan(old)] = np.nan
@@ -158,8 +201,8 @@ class RankBlocks:
                 "total": [np.nansum(rank)], "rows": [int(np.sum(~np.isnan(rank)))],
             })
 
-        sums = self.links.join(state.select("block", "rank").hint("merge"), "block").mapInArrow(_send, _SUMS)
-        kept = self.blocks.join(state.select("block", "rank").hint("merge"), "block")
+        sums = links.join(state.select("block", "rank").hint("merge"), "block").mapInArrow(_send, _SUMS)
+        kept = blocks.join(state.select("block", "rank").hint("merge"), "block")
         return sums.groupBy("block").cogroup(kept.groupBy("block")).applyInArrow(receive, _RANKS)
 
     def changes(self, start: DataFrame) -> DataFrame:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -70,3 +74,21 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 def table_name(path: str) -> str:
     """The catalog name of a bucketed table at ``path``; Spark keeps bucketing information there."""
     return "linkrank_ranks_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of every query as soon as it ends.
+
+    Otherwise they stay until the driver next collects garbage, and those of many rounds add up.
+    For queries that each write their result once.
+    """
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
