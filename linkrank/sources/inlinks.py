@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType
 from linkrank.functions.text import tokens
 from linkrank.operators.graph import Graph
 from linkrank.operators.keyed import side_by_side
+from linkrank.sources.tables import in_small_tasks
 
 _POSITIONS = Decimal(2**31)  # more than a line has tokens
 _NO_LINE = Decimal(-(2**63) - 1)  # below every line number
@@ -75,7 +76,7 @@ def _line_and_pos(place: str) -> tuple[Column, Column]:
 
 def inlink_vertices(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
     """``(id, first_line, first_pos, in_degree, out_degree)`` for every distinct token."""
-    occ = occurrences(lines, line, order)
+    occ = occurrences(in_small_tasks(lines.select(order, line)), line, order)
     whole = occ.schema["line_no"].dataType == LongType()
     agg = occ.groupBy("id").agg(
         F.min(_place("line_no", "pos") if whole else F.struct("line_no", "pos")).alias("f"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_TASK_ROWS = 250_000
+
 # The input tables a folder may hold, with their schemas; reading with a fixed schema skips
 # footer-based inference and keeps every job's input types stable.
 SCHEMAS = {
@@ -41,3 +43,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def in_small_tasks(df: DataFrame) -> DataFrame:
+    """Deal the rows of a large ``df`` out to so many tasks that none gets much more than a quarter of a million.
+
+    A task that combines equal keys before a shuffle holds each of its keys in memory. Without
+    this, it would hold those of a whole file split, which grows with the input.
+    """
+    tasks = -(-df.count() // _TASK_ROWS)
+    if tasks > df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(tasks, *df.columns)
+    return df

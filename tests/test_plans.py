@@ -7,6 +7,7 @@ from linkrank.operators import keyed as K
 from linkrank.operators import pagerank as PR
 from linkrank.operators.distances import follow, store_edges
 from linkrank.operators.graph import with_out_degree
+from linkrank.sources import tables
 from linkrank.sources.inlinks import inlink_vertices
 
 
@@ -60,3 +61,11 @@ def test_stored_edges_stay_in_place_when_they_are_followed(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert text.count("Exchange hashpartitioning") == 2, text  # the vertices, and what they lead to
+
+
+def test_pages_of_many_lines_are_counted_in_small_tasks(spark, monkeypatch):
+    lines = spark.createDataFrame([(i, f"p{i} hub q{i % 7}") for i in range(60)], "line_no bigint, line string").coalesce(1)
+    whole = sorted(inlink_vertices(lines).collect())
+    monkeypatch.setattr(tables, "_TASK_ROWS", 6)
+    assert tables.in_small_tasks(lines).rdd.getNumPartitions() == 10
+    assert sorted(inlink_vertices(lines).collect()) == whole
