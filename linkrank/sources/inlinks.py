@@ -111,7 +111,7 @@ def line_audit(lines: DataFrame, line: str = "line", order: str = "line_no") ->
         F.count_if(n_tokens == 0).alias("blank_lines"),
         F.count_if(n_tokens == 1).alias("lone_lines"),
     )
-    pairs = inlink_edges(lines, line, order).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    pairs = inlink_edges(in_small_tasks(lines.select(order, line)), line, order).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     per_pair = pairs.agg(
         F.coalesce(F.sum("m"), F.lit(0)).alias("edges"),
         F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("m"))), F.lit(0)).alias("self_loops"),
