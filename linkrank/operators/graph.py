@@ -15,17 +15,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import space_words
+from linkrank.sources.tables import in_small_tasks
+
 
 @dataclass(frozen=True)
 class Graph:
     """A directed multigraph: ``vertices`` has an ``id`` column, ``edges`` has ``src`` and ``dst``.
 
     Graphs parsed from in-link text also carry ``first_line`` and ``first_pos`` on each vertex
-    (its first occurrence) and ``line_no`` and ``pos`` on each edge (where it was read).
+    (its first occurrence) and ``line_no`` and ``pos`` on each edge (where it was read). Their
+    ``lines(line_no, id, sources)`` hold a row for each line: its first page, null on a blank
+    line, and the rest of the line as text. Every page is the ``id`` of a line or in its ``sources``.
     """
 
     vertices: DataFrame
     edges: DataFrame
+    lines: DataFrame | None = None
 
 
 def from_edges(edges: DataFrame, declared: DataFrame | None = None) -> Graph:
@@ -115,8 +121,20 @@ def out_adjacency(g: Graph) -> DataFrame:
 
 
 def in_adjacency(g: Graph) -> DataFrame:
-    """``(id, sources)``: the source of every in-edge, repeats kept, sorted; ``[]`` if none."""
-    return _adjacency(g, "dst", "src", "sources")
+    """``(id, sources)``: the source of every in-edge, repeats kept, sorted; ``[]`` if none.
+
+    The lines of in-link text are such lists already. They are brought together as text, which
+    takes less room than a row or an array element for each source, and split at the end.
+    """
+    if g.lines is None:
+        return _adjacency(g, "dst", "src", "sources")
+    texts = g.lines.groupBy("id").agg(F.array_join(F.collect_list("sources"), " ").alias("text"))
+    lines = in_small_tasks(g.lines.select("line_no", "sources"))
+    sources = lines.select(F.explode(space_words("sources")).alias("id")).distinct()
+    # A blank line has a null page, and splitting an empty text gives an empty name.
+    pages = sources.join(texts, "id", "full").where("id != ''")
+    names = space_words(F.coalesce("text", F.lit("")))
+    return pages.select("id", F.sort_array(F.array_remove(names, "")).alias("sources"))
 
 
 def degree_distribution(g: Graph, kind: str = "in") -> DataFrame:

@@ -57,6 +57,13 @@ def inlink_edges(lines: DataFrame, line: str = "line", order: str = "line_no") -
     return pairs.where(F.col("src").isNotNull()).select("src", "dst", "line_no", (F.col("i") + 1).alias("pos"))
 
 
+def inlink_lists(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
+    """``(line_no, id, sources)``: the first token of every line, and the others joined by spaces."""
+    t = line_tokens(lines, line, order)
+    rest = F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0)))
+    return t.select("line_no", F.get("t", F.lit(0)).alias("id"), F.array_join(rest, " ").alias("sources"))
+
+
 def _place(line_no: str, pos: str) -> Column:
     """One number that orders tokens by line and position; a null line comes first.
 
@@ -95,7 +102,9 @@ def inlink_vertices(lines: DataFrame, line: str = "line", order: str = "line_no"
 
 def read_inlinks(lines: DataFrame, line: str = "line", order: str = "line_no") -> Graph:
     """Parse a table of in-link lines; ``order`` gives file order and breaks first-seen ties."""
-    return Graph(inlink_vertices(lines, line, order), inlink_edges(lines, line, order))
+    return Graph(
+        inlink_vertices(lines, line, order), inlink_edges(lines, line, order), inlink_lists(lines, line, order)
+    )
 
 
 def line_audit(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:

@@ -5,8 +5,9 @@ import pytest
 
 from helpers import EDGE_CASES, as_dict, edge_graph, inlink_frame, inlink_graph
 from linkrank.operators import pagerank as PR
-from linkrank.operators.graph import dangling_mass, initial_ranks
+from linkrank.operators.graph import Graph, dangling_mass, in_adjacency, initial_ranks
 from linkrank.operators.matrix import matrix_faults, pagerank_matrices
+from linkrank.sources import tables
 from linkrank.sources.inlinks import line_audit
 
 
@@ -83,3 +84,16 @@ def test_faulty_matrices_name_every_fault(spark):
         (2, "missing_row"), (3, "conflicting_rows"), (4, "null_row"), (5, "wrong_length"), (6, "bad_cell"),
     ]
     assert {r["matrix_id"] for r in pagerank_matrices(rows).collect()} == {1}
+
+
+ODD_LINES = [None, "", " \t ", "A", "B A A", " B\u00a0C  b ", "A", "D D", "D D", "E", "B A A"]
+
+
+def test_in_link_lists_of_odd_lines(spark, monkeypatch):
+    g = inlink_graph(spark, ODD_LINES)
+    expected = {"A": [], "B": ["A", "A", "A", "A", "C", "b"], "C": [], "D": ["D", "D"], "E": [], "b": []}
+    assert as_dict(in_adjacency(g), "id", "sources") == expected
+    assert as_dict(in_adjacency(Graph(g.vertices, g.edges)), "id", "sources") == expected
+    monkeypatch.setattr(tables, "_TASK_ROWS", 2)
+    assert as_dict(in_adjacency(g), "id", "sources") == expected
+    assert in_adjacency(inlink_graph(spark, ["", " "])).count() == 0

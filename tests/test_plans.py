@@ -6,7 +6,7 @@ from helpers import EDGE_CASES, inlink_graph
 from linkrank.operators import keyed as K
 from linkrank.operators import pagerank as PR
 from linkrank.operators.distances import follow, store_edges
-from linkrank.operators.graph import with_out_degree
+from linkrank.operators.graph import in_adjacency, with_out_degree
 from linkrank.sources import tables
 from linkrank.sources.inlinks import inlink_vertices
 
@@ -69,3 +69,8 @@ def test_pages_of_many_lines_are_counted_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(tables, "_TASK_ROWS", 6)
     assert tables.in_small_tasks(lines).rdd.getNumPartitions() == 10
     assert sorted(inlink_vertices(lines).collect()) == whole
+
+
+def test_in_link_lists_are_not_taken_apart_before_they_move(spark):
+    text = plan_text(in_adjacency(inlink_graph(spark, EDGE_CASES)))
+    assert "posexplode" not in text, text
