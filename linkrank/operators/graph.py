out_adjacency: look for pages without out-links among first names only

Symptom: out_adjacency shuffled 196 MB for a 0.04 GB table of in-link lines, and 576 MB for one twice as large.
Evidence: Besides the lists it shuffled every page name of every line, on large tables after dealing out the whole lines, only to find the pages that link to nothing.
Fix: Such a page always begins a line, so only the first names of the lines are dealt out and shuffled and then joined to the lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 808 -> 627 s, shuffle 2.92 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 185 -> 218 MB; at 6 GB of input CPU 4162 -> 3316 s, shuffle 18.48 -> 11.16 GB, spill 8.08 -> 7.70 GB, read 4.09 -> 4.09 GB, longest task 71 -> 64 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 765 -> 728 s, shuffle 2.92 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 185 -> 218 MB.

@@ -103,21 +103,25 @@ def dangling_vertices(g: Graph) -> DataFrame:
     return g.vertices.select("id").join(sources, "id", "left_anti")
 
 
-def _adjacency(g: Graph, key: str, other: str, name: str) -> DataFrame:
+def _adjacency(g: Graph, key: str, other: str, name: str, pages: DataFrame | None = None) -> DataFrame:
+    """Lists for every vertex, or for ``pages`` and every page with a list."""
     lists = g.edges.groupBy(F.col(key).alias("id")).agg(
         F.sort_array(F.collect_list(other)).alias(name)
     )
-    empty = F.array().cast("array<string>")
-    return (
-        g.vertices.select("id")
-        .join(lists, "id", "left")
-        .select("id", F.coalesce(F.col(name), empty).alias(name))
-    )
+    every = g.vertices.select("id").join(lists, "id", "left") if pages is None else pages.join(lists, "id", "full")
+    return every.select("id", F.coalesce(F.col(name), F.array().cast("array<string>")).alias(name))
 
 
 def out_adjacency(g: Graph) -> DataFrame:
-    """``(id, targets)``: the target of every out-edge, repeats kept, sorted; ``[]`` if none."""
-    return _adjacency(g, "src", "dst", "targets")
+    """``(id, targets)``: the target of every out-edge, repeats kept, sorted; ``[]`` if none.
+
+    In in-link text a page without out-edges always begins a line, so the many names after the
+    first of each line need no second look.
+    """
+    if g.lines is None:
+        return _adjacency(g, "src", "dst", "targets")
+    first = in_small_tasks(g.lines.select("line_no", "id")).select("id").distinct()
+    return _adjacency(g, "src", "dst", "targets", first).where("id is not null")  # null: a blank line
 
 
 def in_adjacency(g: Graph) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from helpers import EDGE_CASES, as_dict, edge_graph, inlink_frame, inlink_graph
 from linkrank.operators import pagerank as PR
-from linkrank.operators.graph import Graph, dangling_mass, in_adjacency, initial_ranks
+from linkrank.operators.graph import Graph, dangling_mass, in_adjacency, initial_ranks, out_adjacency
 from linkrank.operators.matrix import matrix_faults, pagerank_matrices
 from linkrank.sources import tables
 from linkrank.sources.inlinks import line_audit
@@ -97,3 +97,13 @@ def test_in_link_lists_of_odd_lines(spark, monkeypatch):
     monkeypatch.setattr(tables, "_TASK_ROWS", 2)
     assert as_dict(in_adjacency(g), "id", "sources") == expected
     assert in_adjacency(inlink_graph(spark, ["", " "])).count() == 0
+
+
+def test_out_link_lists_of_odd_lines(spark, monkeypatch):
+    g = inlink_graph(spark, ODD_LINES)
+    expected = {"A": ["B", "B", "B", "B"], "B": [], "C": ["B"], "D": ["D", "D"], "E": [], "b": ["B"]}
+    assert as_dict(out_adjacency(g), "id", "targets") == expected
+    assert as_dict(out_adjacency(Graph(g.vertices, g.edges)), "id", "targets") == expected
+    monkeypatch.setattr(tables, "_TASK_ROWS", 2)
+    assert as_dict(out_adjacency(g), "id", "targets") == expected
+    assert out_adjacency(inlink_graph(spark, ["", " "])).count() == 0

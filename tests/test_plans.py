@@ -6,7 +6,7 @@ from helpers import EDGE_CASES, inlink_graph
 from linkrank.operators import keyed as K
 from linkrank.operators import pagerank as PR
 from linkrank.operators.distances import follow, store_edges
-from linkrank.operators.graph import in_adjacency, with_out_degree
+from linkrank.operators.graph import in_adjacency, out_adjacency, with_out_degree
 from linkrank.sources import tables
 from linkrank.sources.inlinks import inlink_vertices
 
@@ -74,3 +74,8 @@ def test_pages_of_many_lines_are_counted_in_small_tasks(spark, monkeypatch):
 def test_in_link_lists_are_not_taken_apart_before_they_move(spark):
     text = plan_text(in_adjacency(inlink_graph(spark, EDGE_CASES)))
     assert "posexplode" not in text, text
+
+
+def test_out_link_lists_take_lines_apart_once(spark):
+    text = plan_text(out_adjacency(inlink_graph(spark, EDGE_CASES)))
+    assert text.count("posexplode") == 1, text
